@@ -274,3 +274,27 @@ LEFT JOIN g_iac USING (ip, app, channel)
 CLICK_FEATURES_SQL = _recipe_sql()
 CLICK_FEATURES_UNWRAPPED_SQL = _recipe_sql(wrap=False)
 CLICK_FEATURES_LEAK_FREE_SQL = _recipe_sql(leak_free=True)
+
+
+def feature_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest value of every new feature before narrowing: exact counts, whole
+    second gaps, double fractions. The overflow check for the narrow widths."""
+    from clickwise.operators.profile import column_maxima
+
+    feats = add_click_features(tables.click_train(spark, tables_dir), exact=True)
+    return column_maxima(feats, FEATURES)
+
+
+# Reference SQL of feature_max.
+FEATURE_MAX_SQL = (
+    "WITH f AS (" + _recipe_sql(wrap=False).replace(
+        "CAST(seq2.nc AS FLOAT) AS nextClick, CAST(seq2.ncs AS FLOAT) AS nextClick_shift",
+        "seq2.nc AS nextClick, coalesce(lag(seq2.nc) OVER (ORDER BY b.row_id), 0) AS nextClick_shift",
+    ).replace("CAST(g_idc.v AS FLOAT)", "g_idc.v").replace("CAST(g_iao.v AS FLOAT)", "g_iao.v")
+    .replace("CAST(g_iac.v_day AS FLOAT)", "g_iac.v_day")
+    .replace("CAST(g_iac.m_hour AS FLOAT)", "g_iac.m_hour")
+    .replace("CAST(seq2.m_attr AS FLOAT)", "seq2.m_attr")
+    + ") SELECT feature, CAST(max_value AS DOUBLE) AS max_value FROM (UNPIVOT (SELECT "
+    + ", ".join(f"CAST(max({c}) AS DOUBLE) AS {c}" for c in FEATURES)
+    + " FROM f) ON " + ", ".join(FEATURES) + " INTO NAME feature VALUE max_value)"
+)
