@@ -197,53 +197,62 @@ def preview_first_rows_features(spark: SparkSession, tables_dir: str, n: int = 1
     return _features_of(head)
 
 
-def _recipe_sql(wrap: bool = True, leak_free: bool = False, source: str = "click_train") -> str:
+def _recipe_sql(wrap: bool = True, leak_free: bool = False, source: str = "click_train",
+                part: str = "", order: str = "row_id", keep: str = "b.row_id",
+                exact: bool = False) -> str:
     """The recipe in plain SQL (DuckDB dialect) with whole-group windows; used to
-    check the distributed plan on small tables."""
+    check the distributed plan on small tables. ``part`` prefixes every key,
+    ``order`` is the file-order column and ``keep`` the leading output columns."""
+    p = f"{part}, " if part else ""
+    bp = f"b.{part}, " if part else ""
+
     def w(expr: str, bits: int) -> str:
-        return f"({expr}) % {1 << bits}" if wrap else expr
+        return f"({expr}) % {1 << bits}" if wrap and not exact else expr
+
+    def f(expr: str) -> str:
+        return expr if exact else f"CAST({expr} AS FLOAT)"
 
     if leak_free:
-        attrib = ("CASE WHEN b.channel IS NULL THEN NULL ELSE "
-                  "sum(b.is_attributed) OVER (PARTITION BY b.ip, b.app, b.channel ORDER BY b.row_id "
-                  "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) / "
-                  "nullif(count(b.is_attributed) OVER (PARTITION BY b.ip, b.app, b.channel ORDER BY b.row_id "
-                  "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) END")
+        frame = (f"OVER (PARTITION BY {bp}b.ip, b.app, b.channel ORDER BY b.{order} "
+                 "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
+        attrib = (f"CASE WHEN b.channel IS NULL THEN NULL ELSE sum(b.is_attributed) {frame} / "
+                  f"nullif(count(b.is_attributed) {frame}, 0) END")
     else:
         attrib = "g_iac.m_attr"
+    lag_over = f"OVER (PARTITION BY {part} ORDER BY {order})" if part else f"OVER (ORDER BY {order})"
     return f"""
 WITH b AS (
-  SELECT row_id, ip, app, device, os, channel, is_attributed,
-         CAST(hour(click_time) AS INTEGER) AS hour, CAST(day(click_time) AS INTEGER) AS day,
+  SELECT *, CAST(hour(click_time) AS INTEGER) AS hour, CAST(day(click_time) AS INTEGER) AS day,
          CAST(floor(epoch(click_time)) AS BIGINT) AS ep
   FROM {source}),
-g_ip AS (SELECT ip, count(DISTINCT channel) AS X0, count(DISTINCT app) AS X3,
-                count(DISTINCT device) AS X5 FROM b WHERE ip IS NOT NULL GROUP BY ip),
-g_ip_day AS (SELECT ip, day, count(DISTINCT hour) AS X2 FROM b GROUP BY ip, day),
-g_ip_app AS (SELECT ip, app, count(DISTINCT os) AS X4, count(*) AS c FROM b GROUP BY ip, app),
-g_app AS (SELECT app, count(DISTINCT channel) AS X6 FROM b GROUP BY app),
-g_ido AS (SELECT ip, device, os, count(DISTINCT app) AS X8 FROM b
-          WHERE os IS NOT NULL GROUP BY ip, device, os),
-g_idh AS (SELECT ip, day, hour, count(*) AS c FROM b GROUP BY ip, day, hour),
-g_iao AS (SELECT ip, app, os, count(*) AS c, coalesce(var_samp(hour), 0) AS v FROM b
-          WHERE os IS NOT NULL GROUP BY ip, app, os),
-g_idc AS (SELECT ip, day, channel, coalesce(var_samp(hour), 0) AS v FROM b
-          WHERE channel IS NOT NULL GROUP BY ip, day, channel),
-g_iac AS (SELECT ip, app, channel, coalesce(var_samp(day), 0) AS v_day, avg(hour) AS m_hour,
-                 avg(is_attributed) AS m_attr FROM b WHERE channel IS NOT NULL GROUP BY ip, app, channel),
+g_ip AS (SELECT {p}ip, count(DISTINCT channel) AS X0, count(DISTINCT app) AS X3,
+                count(DISTINCT device) AS X5 FROM b WHERE ip IS NOT NULL GROUP BY {p}ip),
+g_ip_day AS (SELECT {p}ip, day, count(DISTINCT hour) AS X2 FROM b GROUP BY {p}ip, day),
+g_ip_app AS (SELECT {p}ip, app, count(DISTINCT os) AS X4, count(*) AS c FROM b GROUP BY {p}ip, app),
+g_app AS (SELECT {p}app, count(DISTINCT channel) AS X6 FROM b GROUP BY {p}app),
+g_ido AS (SELECT {p}ip, device, os, count(DISTINCT app) AS X8 FROM b
+          WHERE os IS NOT NULL GROUP BY {p}ip, device, os),
+g_idh AS (SELECT {p}ip, day, hour, count(*) AS c FROM b GROUP BY {p}ip, day, hour),
+g_iao AS (SELECT {p}ip, app, os, count(*) AS c, coalesce(var_samp(hour), 0) AS v FROM b
+          WHERE os IS NOT NULL GROUP BY {p}ip, app, os),
+g_idc AS (SELECT {p}ip, day, channel, coalesce(var_samp(hour), 0) AS v FROM b
+          WHERE channel IS NOT NULL GROUP BY {p}ip, day, channel),
+g_iac AS (SELECT {p}ip, app, channel, coalesce(var_samp(day), 0) AS v_day, avg(hour) AS m_hour,
+                 avg(is_attributed) AS m_attr FROM b WHERE channel IS NOT NULL
+          GROUP BY {p}ip, app, channel),
 seq AS (
-  SELECT b.row_id,
+  SELECT {bp}b.{order},
     CASE WHEN b.os IS NULL THEN NULL
-         ELSE row_number() OVER (PARTITION BY b.ip, b.device, b.os ORDER BY b.row_id) - 1 END AS X1,
-    row_number() OVER (PARTITION BY b.ip ORDER BY b.row_id) - 1 AS X7,
+         ELSE row_number() OVER (PARTITION BY {bp}b.ip, b.device, b.os ORDER BY b.{order}) - 1 END AS X1,
+    row_number() OVER (PARTITION BY {bp}b.ip ORDER BY b.{order}) - 1 AS X7,
     CASE WHEN b.os IS NULL THEN NULL
-         ELSE coalesce(lead(b.ep) OVER (PARTITION BY b.ip, b.app, b.device, b.os ORDER BY b.row_id),
+         ELSE coalesce(lead(b.ep) OVER (PARTITION BY {bp}b.ip, b.app, b.device, b.os ORDER BY b.{order}),
                        3000000000) - b.ep END AS nc,
     {attrib} AS m_attr
-  FROM b LEFT JOIN g_iac USING (ip, app, channel)),
+  FROM b LEFT JOIN g_iac USING ({p}ip, app, channel)),
 seq2 AS (
-  SELECT *, coalesce(lag(CAST(nc AS FLOAT)) OVER (ORDER BY row_id), 0) AS ncs FROM seq)
-SELECT b.row_id, b.hour, b.day,
+  SELECT *, coalesce(lag({f('nc')}) {lag_over}, 0) AS ncs FROM seq)
+SELECT {keep}, b.hour, b.day,
   CAST({w('g_ip.X0', 8)} AS BIGINT) AS X0, CAST(seq2.X1 AS BIGINT) AS X1,
   CAST({w('g_ip_day.X2', 8)} AS BIGINT) AS X2, CAST({w('g_ip.X3', 8)} AS BIGINT) AS X3,
   CAST({w('g_ip_app.X4', 8)} AS BIGINT) AS X4, CAST({w('g_ip.X5', 16)} AS BIGINT) AS X5,
@@ -251,22 +260,22 @@ SELECT b.row_id, b.hour, b.day,
   CAST({w('g_idh.c', 16)} AS BIGINT) AS ip_tcount,
   CAST({w('g_ip_app.c', 16)} AS BIGINT) AS ip_app_count,
   CAST({w('g_iao.c', 16)} AS BIGINT) AS ip_app_os_count,
-  CAST(g_idc.v AS FLOAT) AS ip_tchan_count, CAST(g_iao.v AS FLOAT) AS ip_app_os_var,
-  CAST(g_iac.v_day AS FLOAT) AS ip_app_channel_var_day,
-  CAST(g_iac.m_hour AS FLOAT) AS ip_app_channel_mean_hour,
-  CAST(seq2.m_attr AS FLOAT) AS ip_app_channel_mean_attrib,
-  CAST(seq2.nc AS FLOAT) AS nextClick, CAST(seq2.ncs AS FLOAT) AS nextClick_shift
+  {f('g_idc.v')} AS ip_tchan_count, {f('g_iao.v')} AS ip_app_os_var,
+  {f('g_iac.v_day')} AS ip_app_channel_var_day,
+  {f('g_iac.m_hour')} AS ip_app_channel_mean_hour,
+  {f('seq2.m_attr')} AS ip_app_channel_mean_attrib,
+  {f('seq2.nc')} AS nextClick, {f('seq2.ncs')} AS nextClick_shift
 FROM b
-JOIN seq2 USING (row_id)
-LEFT JOIN g_ip USING (ip)
-LEFT JOIN g_ip_day USING (ip, day)
-LEFT JOIN g_ip_app USING (ip, app)
-LEFT JOIN g_app USING (app)
-LEFT JOIN g_ido USING (ip, device, os)
-LEFT JOIN g_idh USING (ip, day, hour)
-LEFT JOIN g_iao USING (ip, app, os)
-LEFT JOIN g_idc USING (ip, day, channel)
-LEFT JOIN g_iac USING (ip, app, channel)
+JOIN seq2 USING ({p}{order})
+LEFT JOIN g_ip USING ({p}ip)
+LEFT JOIN g_ip_day USING ({p}ip, day)
+LEFT JOIN g_ip_app USING ({p}ip, app)
+LEFT JOIN g_app USING ({p}app)
+LEFT JOIN g_ido USING ({p}ip, device, os)
+LEFT JOIN g_idh USING ({p}ip, day, hour)
+LEFT JOIN g_iao USING ({p}ip, app, os)
+LEFT JOIN g_idc USING ({p}ip, day, channel)
+LEFT JOIN g_iac USING ({p}ip, app, channel)
 """
 
 
@@ -287,14 +296,7 @@ def feature_max(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL of feature_max.
 FEATURE_MAX_SQL = (
-    "WITH f AS (" + _recipe_sql(wrap=False).replace(
-        "CAST(seq2.nc AS FLOAT) AS nextClick, CAST(seq2.ncs AS FLOAT) AS nextClick_shift",
-        "seq2.nc AS nextClick, coalesce(lag(seq2.nc) OVER (ORDER BY b.row_id), 0) AS nextClick_shift",
-    ).replace("CAST(g_idc.v AS FLOAT)", "g_idc.v").replace("CAST(g_iao.v AS FLOAT)", "g_iao.v")
-    .replace("CAST(g_iac.v_day AS FLOAT)", "g_iac.v_day")
-    .replace("CAST(g_iac.m_hour AS FLOAT)", "g_iac.m_hour")
-    .replace("CAST(seq2.m_attr AS FLOAT)", "seq2.m_attr")
-    + ") SELECT feature, CAST(max_value AS DOUBLE) AS max_value FROM (UNPIVOT (SELECT "
-    + ", ".join(f"CAST(max({c}) AS DOUBLE) AS {c}" for c in FEATURES)
+    "WITH f AS (" + _recipe_sql(exact=True) + ") SELECT feature, CAST(max_value AS DOUBLE) AS max_value "
+    "FROM (UNPIVOT (SELECT " + ", ".join(f"CAST(max({c}) AS DOUBLE) AS {c}" for c in FEATURES)
     + " FROM f) ON " + ", ".join(FEATURES) + " INTO NAME feature VALUE max_value)"
 )
