@@ -25,7 +25,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwise.session import bucket_count
+from clickwise.session import bucket_count, shuffle_partitions
 
 BUCKET = "_order_bucket"
 
@@ -50,11 +50,13 @@ def with_order_buckets(
     """Add ``out``: the index of the value range of ``order_col`` holding the row.
 
     Buckets are contiguous in order, so bucket order is row order. The number of
-    buckets defaults to the session's sizing rule (``session.bucket_count``).
+    buckets defaults to the session's sizing rule (``session.bucket_count``) when
+    ``rows`` is known, else to the number of shuffle partitions, which a cluster
+    sizes to its data.
     """
     if buckets is None:
-        rows = df.count() if rows is None else rows
-        buckets = bucket_count(df.sparkSession, rows)
+        spark = df.sparkSession
+        buckets = bucket_count(spark, rows) if rows is not None else shuffle_partitions(spark)
     bounds = order_bounds(df, order_col, buckets)
     if not bounds:
         return df.withColumn(out, F.lit(0))
