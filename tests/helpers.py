@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLE_NAMES = ("click_train", "click_test", "click_csv_lines", "round_scores", "boost_margins")
@@ -27,9 +28,9 @@ def duck_frame(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
-    if not isinstance(v, (list, tuple)) and not hasattr(v, "tolist") and pd.isna(v):
-        return None
-    if hasattr(v, "dtype") and getattr(v, "ndim", 1) == 0 and pd.isna(v):
+    if isinstance(v, np.ndarray):
+        return v.tolist()
+    if not isinstance(v, (list, tuple)) and pd.isna(v):
         return None
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         try:
@@ -47,9 +48,8 @@ def _same(a, b, rel: float, abs_: float) -> bool:
     a, b = _norm(a), _norm(b)
     if a is None or b is None:
         return a is None and b is None
-    if isinstance(a, (list, tuple)) or hasattr(a, "tolist"):
-        a = list(a.tolist() if hasattr(a, "tolist") else a)
-        b = list(b.tolist() if hasattr(b, "tolist") else b)
+    if isinstance(a, (list, tuple)) or isinstance(b, (list, tuple)):
+        a, b = list(a), list(b)
         return len(a) == len(b) and all(_same(x, y, rel, abs_) for x, y in zip(a, b))
     if isinstance(a, (list, tuple)) is False and (isinstance(a, float) or isinstance(b, float)):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
