@@ -37,6 +37,24 @@ OUTPUT_COLUMNS = [
 ]
 
 
+def output_schema():
+    """Declared schema of the written rounds, in ``OUTPUT_COLUMNS`` order."""
+    from pyspark.sql import types as T
+
+    types = {
+        "round": T.IntegerType(), "split": T.StringType(), "source": T.StringType(),
+        "row_id": T.LongType(), "click_id": T.LongType(), "ip": T.LongType(),
+        "is_attributed": T.IntegerType(), "hour": T.IntegerType(), "day": T.IntegerType(),
+        "nextClick": T.FloatType(), "nextClick_shift": T.FloatType(),
+    }
+    for c in ("app", "device", "os", "channel"):
+        types[c] = T.IntegerType()
+    for c in FEATURES:
+        types.setdefault(c, T.FloatType() if c.startswith("ip_app_channel_") or c.endswith("_var")
+                         or c == "ip_tchan_count" else T.LongType())
+    return T.StructType([T.StructField(c, types[c]) for c in OUTPUT_COLUMNS])
+
+
 @dataclass(frozen=True)
 class RoundSizes:
     """Chunk size ``c``, validation and holdout size ``v``, and the holdout's first
@@ -186,10 +204,13 @@ def featurized_rounds(
     return feats.select(*OUTPUT_COLUMNS, "seq")
 
 
-def build_rounds_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_rounds_frame(spark: SparkSession, tables_dir: str,
+                       leak_free_train_labels: bool = False) -> DataFrame:
     """The rounds with features, without writing them."""
-    return featurized_rounds(tables.click_train(spark, tables_dir),
-                             tables.click_test(spark, tables_dir)).select(*OUTPUT_COLUMNS)
+    return featurized_rounds(
+        tables.click_train(spark, tables_dir), tables.click_test(spark, tables_dir),
+        leak_free_train_labels=leak_free_train_labels,
+    ).select(*OUTPUT_COLUMNS)
 
 
 def round_split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,7 +295,8 @@ def build_rounds_job(spark: SparkSession, tables_dir: str, output_dir: str) -> D
     return read_rounds(spark, output_dir, df.schema)
 
 
-def resume_build_rounds_job(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
+def resume_build_rounds_job(spark: SparkSession, tables_dir: str, output_dir: str,
+                            leak_free_train_labels: bool = False) -> DataFrame:
     """Finish a build that stopped part-way: committed outputs are kept as they are,
     the missing ones are computed (only their rounds are featurized) and published
     together. Rows of attempts that never committed are never read."""
@@ -284,10 +306,13 @@ def resume_build_rounds_job(spark: SparkSession, tables_dir: str, output_dir: st
     missing = [(r, s) for r in ROUNDS for s in SPLITS if (r, s) not in done]
     train = tables.click_train(spark, tables_dir)
     test = tables.click_test(spark, tables_dir)
-    full = featurized_rounds(train, test).select(*OUTPUT_COLUMNS)
+    full = featurized_rounds(train, test, leak_free_train_labels=leak_free_train_labels)
+    full = full.select(*OUTPUT_COLUMNS)
     if missing:
         need_rounds = tuple(sorted({r for r, _ in missing}))
-        todo = featurized_rounds(train, test, rounds=need_rounds).select(*OUTPUT_COLUMNS)
+        todo = featurized_rounds(train, test, rounds=need_rounds,
+                                 leak_free_train_labels=leak_free_train_labels)
+        todo = todo.select(*OUTPUT_COLUMNS)
         wanted = F.lit(False)
         for r, s in missing:
             wanted = wanted | ((F.col("round") == r) & (F.col("split") == s))
