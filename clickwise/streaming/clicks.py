@@ -205,3 +205,19 @@ def read_hourly_attribution(spark: SparkSession, out_dir: str, include_open: boo
     still = last.select(F.explode("open").alias("w")).select("w.*")
     return final.unionByName(still)
 
+
+
+# Reference SQL (DuckDB) of the final results, over a view named click_train.
+CLICK_COUNTS_SQL = """SELECT ip, date_trunc('hour', click_time) AS hour_start,
+  count(*) AS clicks FROM click_train GROUP BY 1, 2"""
+
+NEXT_CLICK_GAPS_SQL = """SELECT row_id, lead(ep) OVER (PARTITION BY ip, app, device, os ORDER BY row_id)
+  - ep AS gap_seconds
+FROM (SELECT *, CAST(floor(epoch(click_time)) AS BIGINT) AS ep FROM click_train WHERE os IS NOT NULL)
+QUALIFY gap_seconds IS NOT NULL"""
+
+HOURLY_ATTRIBUTION_SQL = """SELECT date_trunc('hour', click_time) AS hour_start,
+  count(*) AS clicks, count(*) FILTER (WHERE is_attributed = 1) AS attributed
+FROM (SELECT *, max(click_time) OVER (ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING
+      AND 1 PRECEDING) AS m FROM click_train)
+WHERE m IS NULL OR click_time >= m - INTERVAL 3 HOURS GROUP BY 1"""

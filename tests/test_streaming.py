@@ -42,8 +42,7 @@ def _two_phase(spark, df, order_col, scratch, schema, job):
 def test_stream_click_counts_equal_batch_counts(spark, sf001, scratch_dir):
     train = spark.read.parquet(f"{sf001}/click_train.parquet")
     out = _two_phase(spark, train, "row_id", scratch_dir, S.CLICK_TRAIN, SC.click_counts_job)
-    expected = duck_frame(sf001, """SELECT ip, date_trunc('hour', click_time) AS hour_start,
-        count(*) AS clicks FROM click_train GROUP BY 1, 2""")
+    expected = duck_frame(sf001, SC.CLICK_COUNTS_SQL)
     assert_frames_match(SC.read_click_counts(spark, out), expected, ["ip", "hour_start"])
 
 
@@ -57,21 +56,14 @@ def test_stream_running_counts_equal_batch(spark, odd_dir, scratch_dir):
 def test_stream_next_click_gap_equal_batch(spark, odd_dir, scratch_dir):
     train = spark.read.parquet(f"{odd_dir}/click_train.parquet")
     out = _two_phase(spark, train, "row_id", scratch_dir, S.CLICK_TRAIN, SC.next_click_gap_job)
-    expected = duck_frame(odd_dir, f"SELECT * FROM ({C.NEXT_EVENT_GAP_SQL}) WHERE gap_seconds IS NOT NULL")
+    expected = duck_frame(odd_dir, SC.NEXT_CLICK_GAPS_SQL)
     assert_frames_match(SC.read_next_click_gaps(spark, out), expected, ["row_id"])
 
 
-HOURLY_SQL = """SELECT date_trunc('hour', click_time) AS hour_start, count(*) AS clicks,
-  count(*) FILTER (WHERE is_attributed = 1) AS attributed
-FROM (SELECT *, max(click_time) OVER (ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING
-      AND 1 PRECEDING) AS m FROM click_train)
-WHERE m IS NULL OR click_time >= m - INTERVAL 3 HOURS GROUP BY 1"""
-
-
 def test_stream_hourly_attribution_drops_too_late_rows(spark, odd_dir, scratch_dir):
     train = spark.read.parquet(f"{odd_dir}/click_train.parquet")
     out = _two_phase(spark, train, "row_id", scratch_dir, S.CLICK_TRAIN, SC.hourly_attribution_job)
-    assert_frames_match(SC.read_hourly_attribution(spark, out), duck_frame(odd_dir, HOURLY_SQL),
+    assert_frames_match(SC.read_hourly_attribution(spark, out), duck_frame(odd_dir, SC.HOURLY_ATTRIBUTION_SQL),
                         ["hour_start"])
     final = SC.read_hourly_attribution(spark, out, include_open=False).toPandas()
     assert final["hour_start"].is_unique
