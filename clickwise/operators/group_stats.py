@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.functions.numeric import nan_to_null
@@ -78,11 +78,37 @@ def group_tables(df: DataFrame, stats: Sequence[GroupStat]) -> dict[tuple[str, .
     return tables
 
 
-def add_group_stats(df: DataFrame, stats: Sequence[GroupStat]) -> DataFrame:
-    """Add one column per statistic to every row of ``df``."""
+def _window_expr(stat: GroupStat) -> Column:
+    w = Window.partitionBy(*stat.keys)
+    if stat.kind == "count":
+        expr = F.count(F.lit(1)).over(w)
+    elif stat.kind == "count_distinct":
+        expr = F.size(F.collect_set(F.col(stat.value)).over(w))
+    elif stat.kind == "mean":
+        expr = F.avg(nan_to_null(F.col(stat.value)).cast("double")).over(w)
+    else:
+        expr = F.coalesce(
+            F.var_samp(nan_to_null(F.col(stat.value)).cast("double")).over(w), F.lit(0.0)
+        )
+    null_key = F.lit(False)
+    for k in stat.keys:
+        null_key = null_key | F.col(k).isNull()
+    return F.when(null_key, F.lit(None)).otherwise(expr)
+
+
+def add_group_stats(df: DataFrame, stats: Sequence[GroupStat], whole_groups: bool = False) -> DataFrame:
+    """Add one column per statistic to every row of ``df``.
+
+    ``whole_groups`` computes each statistic with a window over its whole group,
+    which is only right when every group is known to be small (the caller's
+    bound, e.g. a table that fits one ordered piece); the default aggregates and
+    joins, which is safe for groups of any size.
+    """
     stats = list(stats)
     if not stats:
         return df
+    if whole_groups:
+        return df.withColumns({s.name: _window_expr(s) for s in stats})
     names = [s.name for s in stats]
     clash = [n for n in names if n in df.columns]
     if clash or len(set(names)) != len(names):

@@ -25,7 +25,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwise.session import bucket_count, shuffle_partitions
+from clickwise.session import bucket_count
 
 BUCKET = "_order_bucket"
 
@@ -50,27 +50,34 @@ def with_order_buckets(
     """Add ``out``: the index of the value range of ``order_col`` holding the row.
 
     Buckets are contiguous in order, so bucket order is row order. The number of
-    buckets defaults to the session's sizing rule (``session.bucket_count``) when
-    ``rows`` is known, else to the number of shuffle partitions, which a cluster
-    sizes to its data.
+    buckets follows the session's sizing rule (``session.bucket_count``) from
+    ``rows`` (counted if not given). The bucket count is kept in the column's
+    metadata: with a single bucket the operators below use plain whole-group
+    windows, since no group can then exceed one bucket's size.
     """
     if buckets is None:
-        spark = df.sparkSession
-        buckets = bucket_count(spark, rows) if rows is not None else shuffle_partitions(spark)
+        rows = df.count() if rows is None else rows
+        buckets = bucket_count(df.sparkSession, rows)
     bounds = order_bounds(df, order_col, buckets)
     if not bounds:
-        return df.withColumn(out, F.lit(0))
+        return df.withColumn(out, F.lit(0).alias(out, metadata={"buckets": 1}))
     tmp = f"{out}_value"
     splits = [float("-inf"), *bounds, float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
     staged = df.withColumn(tmp, F.col(order_col).cast("double"))
+    bucket = F.coalesce(F.col(out).cast("int"), F.lit(-1))
     return (
         bucketizer.transform(staged)
-        .withColumn(out, F.coalesce(F.col(out).cast("int"), F.lit(-1)))
+        .withColumn(out, bucket.alias(out, metadata={"buckets": len(bounds) + 1}))
         .drop(tmp)
     )
 
 
+def bucket_total(df: DataFrame, bucket: str = BUCKET) -> int:
+    """Number of order-range buckets recorded on ``df``'s bucket column."""
+    return int(df.schema[bucket].metadata.get("buckets", 0)) if bucket in df.columns else 0
+
+
 def _any_null(keys: Sequence[str]) -> Column:
     cond = F.lit(False)
     for k in keys:
@@ -109,6 +116,8 @@ def prior_aggregates(
     """
     keys = list(keys)
     null_keys = keys if null_keys is None else list(null_keys)
+    if bucket_total(df, bucket) == 1:
+        return _prior_whole_groups(df, keys, order_by, aggs, null_keys)
     part = [*keys, bucket]
     w_local = (
         Window.partitionBy(*part).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
@@ -157,6 +166,23 @@ def prior_aggregates(
     return joined.withColumns(results).drop(*drop)
 
 
+def _prior_whole_groups(df, keys, order_by, aggs, null_keys) -> DataFrame:
+    """The single-bucket case: every group fits one piece, so one window suffices."""
+    w = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    kinds = {
+        "count": lambda c: F.count(F.lit(1)).over(w),
+        "count_nonnull": lambda c: F.count(c).over(w),
+        "sum": lambda c: F.sum(c).over(w),
+        "max": lambda c: F.max(c).over(w),
+    }
+    cols = {}
+    for out, kind, col in aggs:
+        if kind not in kinds:
+            raise ValueError(f"unknown prior aggregate kind {kind!r}")
+        cols[out] = _mask_null_keys(kinds[kind](col), null_keys)
+    return df.withColumns(cols)
+
+
 def _neighbour_value(
     df: DataFrame,
     keys: Sequence[str],
@@ -169,11 +195,14 @@ def _neighbour_value(
 ) -> DataFrame:
     keys = list(keys)
     null_keys = keys if null_keys is None else list(null_keys)
+    step = F.lead if direction == "next" else F.lag
+    if bucket_total(df, bucket) == 1:
+        whole = step(F.col(value)).over(Window.partitionBy(*keys).orderBy(*order_by))
+        return df.withColumn(out, _mask_null_keys(whole, null_keys))
     part = [*keys, bucket]
     w_local = Window.partitionBy(*part).orderBy(*order_by)
     w_carry = Window.partitionBy(*keys).orderBy(bucket)
     order_struct = F.struct(*order_by)
-    step = F.lead if direction == "next" else F.lag
     pick = F.min_by if direction == "next" else F.max_by
     has, loc = f"_{out}_has", f"_{out}_local"
     edge, carry = f"_{out}_edge", f"_{out}_carry"

@@ -30,6 +30,7 @@ from clickwise.functions.time import day_of_month, epoch_seconds, hour_of_day
 from clickwise.operators.group_stats import GroupStat, add_group_stats
 from clickwise.operators.sequence import (
     BUCKET,
+    bucket_total,
     next_value,
     previous_value,
     prior_aggregates,
@@ -95,6 +96,7 @@ def add_click_features(
     leak_free: bool = False,
     exact: bool = False,
     buckets: int | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add the recipe's features to ``df`` (which needs the ids, ``click_time`` and
     ``order_col``; ``label_col`` may be absent, giving a null target mean).
@@ -112,7 +114,12 @@ def add_click_features(
         "day": day_of_month("click_time"),
         "_epoch": epoch_seconds("click_time"),
     })
-    staged = with_order_buckets(base, order_col, buckets)
+    staged = with_order_buckets(base, order_col, buckets, rows=rows)
+    whole_groups = bucket_total(staged) == 1
+    if whole_groups:
+        # The whole table fits one piece: one shuffle on the leading key serves every
+        # window keyed by (partition, ip, ...); each window then only sorts.
+        staged = staged.repartition(*prefix, "ip")
 
     stats = [s.with_prefix(prefix) for s in GROUP_STATS]
     if label_col != "is_attributed" or leak_free:
@@ -121,7 +128,7 @@ def add_click_features(
             stats.append(GroupStat(
                 "ip_app_channel_mean_attrib", "mean", (*prefix, "ip", "app", "channel"), label_col
             ))
-    out = add_group_stats(staged, stats)
+    out = add_group_stats(staged, stats, whole_groups=whole_groups)
 
     for name, keys in RUNNING_COUNTS:
         out = prior_aggregates(out, [*prefix, *keys], [order_col], [(name, "count", None)])

@@ -191,6 +191,7 @@ def featurized_rounds(
     """
     sizes = RoundSizes(train.count())
     rows = with_split(union_round_inputs(train, test, sizes), sizes)
+    n_rows = len(rounds) * (sizes.chunk + sizes.holdout_rows + test.count())
     if tuple(rounds) != ROUNDS:
         rows = rows.where(F.col("round").isin(*rounds))
     if leak_free_train_labels:
@@ -198,9 +199,11 @@ def featurized_rounds(
             "_train_label", F.when(F.col("split") == "train", F.col("is_attributed"))
         )
         feats = add_click_features(rows, order_col="seq", partition=["round"],
-                                   label_col="_train_label", leak_free=True, exact=exact)
+                                   label_col="_train_label", leak_free=True, exact=exact,
+                                   rows=n_rows)
     else:
-        feats = add_click_features(rows, order_col="seq", partition=["round"], exact=exact)
+        feats = add_click_features(rows, order_col="seq", partition=["round"], exact=exact,
+                                   rows=n_rows)
     return feats.select(*OUTPUT_COLUMNS, "seq")
 
 

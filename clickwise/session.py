@@ -7,23 +7,32 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Target rows handled by one ordered piece of a sequence (see operators.sequence).
-ROWS_PER_BUCKET = 2_000_000
+# Largest number of rows one ordered piece of a sequence may hold (see
+# operators.sequence); the session setting ``spark.clickwise.rowsPerBucket``
+# overrides it.
+ROWS_PER_BUCKET = 5_000_000
+ROWS_PER_BUCKET_CONF = "spark.clickwise.rowsPerBucket"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def bucket_count(spark: SparkSession, rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+def rows_per_bucket(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_BUCKET_CONF, str(ROWS_PER_BUCKET)))
+
+
+def bucket_count(spark: SparkSession, rows: int, per_bucket: int | None = None) -> int:
     """Number of order-range buckets for a table of ``rows`` rows.
 
-    At least one bucket per shuffle partition, and enough buckets that none holds
-    more than about ``rows_per_bucket`` rows.
+    One bucket when the whole table fits in one piece; otherwise enough buckets that
+    none holds more than about ``per_bucket`` rows, and at least one per shuffle
+    partition.
     """
-    if rows <= 0:
+    per_bucket = per_bucket or rows_per_bucket(spark)
+    if rows <= per_bucket:
         return 1
-    return max(1, min(rows, max(shuffle_partitions(spark), math.ceil(rows / rows_per_bucket))))
+    return max(math.ceil(rows / per_bucket), shuffle_partitions(spark))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

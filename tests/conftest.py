@@ -32,6 +32,8 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.local.dir", os.path.join(scratch, "local"))
+        # Small ordered pieces, so the tests take the multi-piece paths of the operators.
+        .config("spark.clickwise.rowsPerBucket", "1000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

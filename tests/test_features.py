@@ -23,3 +23,15 @@ def test_recipe_matches_sql(spark, sf001, job, sql):
 def test_recipe_on_odd_rows(spark, odd_dir):
     assert_frames_match(FP.click_features(spark, odd_dir), duck_frame(odd_dir, FP.CLICK_FEATURES_SQL),
                         ["row_id"])
+
+
+def test_recipe_single_piece_path_matches_sql(spark, sf001):
+    # With pieces larger than the table, every operator takes its whole-group path.
+    key = "spark.clickwise.rowsPerBucket"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "100000000")
+    try:
+        got = FP.click_features(spark, sf001)
+        assert_frames_match(got, duck_frame(sf001, FP.CLICK_FEATURES_SQL), ["row_id"])
+    finally:
+        spark.conf.set(key, old)
