@@ -255,12 +255,14 @@ def positions(
     out: str = "position",
     keys: Sequence[str] = (),
     buckets: int | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Dense 0-based rank of each row by ``order_col`` (within ``keys`` if given).
 
-    Ties in ``order_col`` are not ranked apart; pass a unique column.
+    Ties in ``order_col`` are not ranked apart; pass a unique column. ``rows``, an
+    upper bound on the rows of ``df``, saves counting it.
     """
-    staged = df if BUCKET in df.columns else with_order_buckets(df, order_col, buckets)
+    staged = df if BUCKET in df.columns else with_order_buckets(df, order_col, buckets, rows=rows)
     ranked = prior_aggregates(staged, keys, [order_col], [(out, "count", None)], null_keys=[])
     ranked = ranked.withColumn(out, F.col(out).cast("long"))
     return ranked if BUCKET in df.columns else ranked.drop(BUCKET)

@@ -307,3 +307,10 @@ FEATURE_MAX_SQL = (
     "FROM (UNPIVOT (SELECT " + ", ".join(f"CAST(max({c}) AS DOUBLE) AS {c}" for c in FEATURES)
     + " FROM f) ON " + ", ".join(FEATURES) + " INTO NAME feature VALUE max_value)"
 )
+
+# Reference SQL of preview_first_rows_features: the recipe over the first 10,000
+# clicks by row_id, label withheld.
+PREVIEW_FIRST_ROWS_FEATURES_SQL = _recipe_sql(
+    source="(SELECT * EXCLUDE (is_attributed), CAST(NULL AS INTEGER) AS is_attributed "
+           "FROM click_train ORDER BY row_id LIMIT 10000)"
+)

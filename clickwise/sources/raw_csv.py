@@ -144,10 +144,10 @@ def quarantine(typed: DataFrame) -> DataFrame:
     return typed.where(~F.col("valid")).select("file_name", "line_no", "line")
 
 
-def with_global_position(df: DataFrame, out: str = "position") -> DataFrame:
+def with_global_position(df: DataFrame, out: str = "position", rows: int | None = None) -> DataFrame:
     """0-based rank by (file_name, line_no): per-file rank plus the sizes of the files
-    before it. The per-file table has one row per file."""
-    within = positions(df, "line_no", out="_in_file", keys=["file_name"])
+    before it. The per-file table has one row per file. ``rows`` bounds the rows."""
+    within = positions(df, "line_no", out="_in_file", keys=["file_name"], rows=rows)
     sizes = df.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("file_name", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
@@ -167,7 +167,8 @@ def parse_click_lines(lines: DataFrame, prefix: str = "raw/train/",
     typed = typed_lines(bind_by_header(prepared_lines(lines, prefix)), CLICK_RULES)
     good = typed.where(F.col("valid")).select("file_name", "line_no", *CLICK_COLUMNS)
     if with_position:
-        good = with_global_position(good).select("file_name", "line_no", "position", *CLICK_COLUMNS)
+        good = with_global_position(good, rows=lines.count()).select(
+            "file_name", "line_no", "position", *CLICK_COLUMNS)
     return good, quarantine(typed)
 
 

@@ -14,6 +14,7 @@ from tests.helpers import assert_frames_match, duck_frame
         (FP.click_features, FP.CLICK_FEATURES_SQL),
         (FP.click_features_unwrapped, FP.CLICK_FEATURES_UNWRAPPED_SQL),
         (FP.click_features_leak_free, FP.CLICK_FEATURES_LEAK_FREE_SQL),
+        (FP.preview_first_rows_features, FP.PREVIEW_FIRST_ROWS_FEATURES_SQL),
     ],
 )
 def test_recipe_matches_sql(spark, sf001, job, sql):
