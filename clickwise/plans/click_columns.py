@@ -250,7 +250,7 @@ def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile(tables.click_train(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) of the jobs above, over a view named click_train.
+# Plain-SQL statements (DuckDB) of the jobs above, over a view named click_train; the tests check the jobs against them.
 _BASE = """(SELECT *, CAST(hour(click_time) AS INTEGER) AS hour, CAST(day(click_time) AS INTEGER) AS day,
   CAST(floor(epoch(click_time)) AS BIGINT) AS ep FROM click_train)"""
 

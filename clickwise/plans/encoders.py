@@ -62,7 +62,7 @@ def categorical_encode_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded.select("row_id", *[F.col(f"{f}_index") for f in ID_COLUMNS])
 
 
-# Reference SQL (DuckDB) of the encoder jobs.
+# Plain-SQL statements (DuckDB) of the encoder jobs, used by the tests.
 _PAIRS = """(SELECT 'ip' AS feature, CAST(ip AS BIGINT) AS value FROM {t}
   UNION ALL SELECT 'app', CAST(app AS BIGINT) FROM {t}
   UNION ALL SELECT 'device', CAST(device AS BIGINT) FROM {t}

@@ -286,7 +286,7 @@ LEFT JOIN g_iac USING ({p}ip, app, channel)
 """
 
 
-# Reference SQL of click_features, click_features_unwrapped and click_features_leak_free.
+# Plain-SQL statement (DuckDB) of click_features, click_features_unwrapped and click_features_leak_free.
 CLICK_FEATURES_SQL = _recipe_sql()
 CLICK_FEATURES_UNWRAPPED_SQL = _recipe_sql(wrap=False)
 CLICK_FEATURES_LEAK_FREE_SQL = _recipe_sql(leak_free=True)
@@ -301,14 +301,14 @@ def feature_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     return column_maxima(feats, FEATURES)
 
 
-# Reference SQL of feature_max.
+# Plain-SQL statement (DuckDB) of feature_max.
 FEATURE_MAX_SQL = (
     "WITH f AS (" + _recipe_sql(exact=True) + ") SELECT feature, CAST(max_value AS DOUBLE) AS max_value "
     "FROM (UNPIVOT (SELECT " + ", ".join(f"CAST(max({c}) AS DOUBLE) AS {c}" for c in FEATURES)
     + " FROM f) ON " + ", ".join(FEATURES) + " INTO NAME feature VALUE max_value)"
 )
 
-# Reference SQL of preview_first_rows_features: the recipe over the first 10,000
+# Plain-SQL statement (DuckDB) of preview_first_rows_features: the recipe over the first 10,000
 # clicks by row_id, label withheld.
 PREVIEW_FIRST_ROWS_FEATURES_SQL = _recipe_sql(
     source="(SELECT * EXCLUDE (is_attributed), CAST(NULL AS INTEGER) AS is_attributed "

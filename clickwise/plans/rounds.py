@@ -337,7 +337,7 @@ def build_rounds_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resume_build_rounds_job(spark, tables_dir, scratch_path(spark, "build_rounds_resume"))
 
 
-# Reference SQL (DuckDB) of the round jobs, over views click_train and click_test.
+# Plain-SQL statements (DuckDB) of the round jobs, over views click_train and click_test; the tests check the jobs against them.
 _ROUND_ROWS = """
   SELECT round, source, seq, row_id, click_id, ip, app, device, os, channel, click_time, is_attributed,
     CASE WHEN source = 'chunk' AND seq < c - v THEN 'train' WHEN source = 'chunk' THEN 'val'

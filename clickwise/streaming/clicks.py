@@ -207,7 +207,7 @@ def read_hourly_attribution(spark: SparkSession, out_dir: str, include_open: boo
 
 
 
-# Reference SQL (DuckDB) of the final results, over a view named click_train.
+# Plain-SQL statements (DuckDB) of the final results, over a view named click_train; the tests check the streams against them.
 CLICK_COUNTS_SQL = """SELECT ip, date_trunc('hour', click_time) AS hour_start,
   count(*) AS clicks FROM click_train GROUP BY 1, 2"""
 

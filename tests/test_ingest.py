@@ -44,7 +44,7 @@ def _files(lines: pd.DataFrame, prefix: str):
         yield name, rows
 
 
-def reference_parse(lines: pd.DataFrame, prefix: str, labelled: bool):
+def line_parser(lines: pd.DataFrame, prefix: str, labelled: bool):
     good, bad = [], []
     for name, rows in _files(lines, prefix):
         header = next((f for no, _, f in rows if no == 1), None)
@@ -82,7 +82,7 @@ def reference_parse(lines: pd.DataFrame, prefix: str, labelled: bool):
 def test_ingest_click_csv_matches_line_parser(spark, request, which):
     d = request.getfixturevalue(which)
     lines = spark.read.parquet(f"{d}/click_csv_lines.parquet").toPandas()
-    good, bad = reference_parse(lines, "raw/train/", labelled=True)
+    good, bad = line_parser(lines, "raw/train/", labelled=True)
     exp = pd.DataFrame(good).sort_values(["file_name", "line_no"]).reset_index(drop=True)
     exp.insert(2, "position", range(len(exp)))
     exp = exp[["file_name", "line_no", "position", "ip", "app", "device", "os", "channel",
@@ -95,7 +95,7 @@ def test_ingest_click_csv_matches_line_parser(spark, request, which):
 
 def test_ingest_test_csv_matches_line_parser(spark, odd_dir):
     lines = spark.read.parquet(f"{odd_dir}/click_csv_lines.parquet").toPandas()
-    good, _ = reference_parse(lines, "raw/test/", labelled=False)
+    good, _ = line_parser(lines, "raw/test/", labelled=False)
     exp = pd.DataFrame(good)[["file_name", "line_no", "click_id", "ip", "app", "device", "os",
                               "channel", "click_time"]]
     assert_frames_match(ingest.ingest_test_csv(spark, odd_dir), exp, ["file_name", "line_no"])
