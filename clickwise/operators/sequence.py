@@ -147,7 +147,9 @@ def prior_aggregates(
             raise ValueError(f"unknown prior aggregate kind {kind!r}")
 
     local = df.withColumns(local_cols)
-    carry = df.groupBy(*part).agg(*summary_aggs).select(*part, *carry_cols)
+    # Summaries come from the windowed rows, which are already partitioned by
+    # (key, bucket): the aggregate needs no further shuffle of the rows.
+    carry = local.groupBy(*part).agg(*summary_aggs).select(*part, *carry_cols)
     if not keys:
         carry = F.broadcast(carry)
     joined = local.join(carry, part, "left")
@@ -212,7 +214,7 @@ def _neighbour_value(
         loc: step(F.col(value)).over(w_local),
     })
     summary = (
-        df.groupBy(*part)
+        local.groupBy(*part)
         .agg(pick(F.col(value), order_struct).alias(edge))
         .select(*part, step(F.col(edge)).over(w_carry).alias(carry))
     )
