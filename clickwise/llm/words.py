@@ -142,3 +142,32 @@ def ngrams_of_texts(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
         inside[at[at >= 0]] = False
     at = np.flatnonzero(inside[: len(grams)])
     return grams[at], at
+
+
+def scan_all(texts: pa.Array, fold_case: bool = False) -> Words:
+    """Words of all texts of a bounded column at once."""
+    data, bounds = text_bytes(texts)
+    parts, words_before = [], 0
+    for a, b in slices(data, bounds):
+        found = scan(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a], fold_case)
+        parts.append((found.hashes, found.starts + bounds[a], found.ends + bounds[a], found.first[:-1] + words_before))
+        words_before += len(found.hashes)
+    none = np.zeros(0, np.int64)
+    hashes, starts, ends, first = (np.concatenate(x) for x in zip((none.astype(np.uint64), none, none, none), *parts))
+    return Words(hashes, starts, ends, np.append(first, words_before), data, bounds)
+
+
+def join_words(found: Words, keep: np.ndarray) -> pa.Array:
+    """Each text's kept words (a flag per word), joined by one space."""
+    owner = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))[keep]
+    starts, ends = found.starts[keep], found.ends[keep]
+    last = np.ones(len(owner), bool)
+    last[:-1] = owner[1:] != owner[:-1]
+    sizes = ends - starts + ~last
+    at = np.cumsum(sizes)
+    padded = np.append(found.data, np.uint8(32))
+    out = padded[np.repeat(starts - at + sizes, sizes) + np.arange(at[-1] if len(at) else 0)]
+    out[at[~last] - 1] = 32
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, sizes, len(found.first) - 1))]).astype(np.int64)
+    joined = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(out.astype(np.uint8)))
+    return joined.cast(pa.string())
