@@ -25,6 +25,8 @@ KEYS_PER_TASK = 4_000_000
 # Text bytes of one tile; larger groups are compared as pairs of such tiles.
 TILE_BYTES = 8 << 20
 BITMAP_WORDS = 32
+# Rows of a few numbers each that may be broadcast: some 50 MB.
+BROADCAST_ROWS = 500_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -36,6 +38,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_known(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join texts to a table of facts about them. The facts are sent to all tasks where a
+    count shows that they are few; else both sides are shuffled."""
+    return left.join(F.broadcast(right) if right.count() <= BROADCAST_ROWS else right, on, how)
+
+
 def _longs(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
@@ -189,8 +197,7 @@ def links_in_tile(sets: list[np.ndarray], numerator: int, denominator: int) -> l
 
 def check_tiles(
     members: DataFrame,
-    make_sets: Callable[[pa.Array], list[np.ndarray]],
-    name_sets: Callable[[list[np.ndarray]], np.ndarray],
+    read_sets: Callable[[pa.Array], tuple[list[np.ndarray], np.ndarray]],
     numerator: int,
     denominator: int,
 ) -> DataFrame:
@@ -199,8 +206,7 @@ def check_tiles(
 
     A tile of more than TILE_BYTES is dealt into blocks, and every two blocks are
     compared in a task of their own: no pair is missed and no task holds a whole large
-    group. ``make_sets`` gives each text's sorted distinct hashes, ``name_sets`` the
-    node of each set.
+    group. ``read_sets`` gives each text's sorted distinct hashes and its node.
     """
     spark = members.sparkSession
     length = F.octet_length("text") + 64
@@ -223,8 +229,7 @@ def check_tiles(
         texts = table.column("text")
         for start, end in zip([0, *cuts], [*cuts, table.num_rows]):
             if end - start > 1:
-                sets = make_sets(texts.slice(start, end - start))
-                nodes = name_sets(sets)
+                sets, nodes = read_sets(texts.slice(start, end - start))
                 pairs = np.array(links_in_tile(sets, numerator, denominator), np.int64).reshape(-1, 2)
                 a.append(nodes[pairs[:, 0]])
                 b.append(nodes[pairs[:, 1]])

@@ -67,7 +67,7 @@ def mix(
     docs: DataFrame,
     levels: Mapping[str, Column],
     weights: Mapping[str, Mapping[str, float]] | None = None,
-    budget_share: float = 0.5,
+    budget_share: float = 1.0,
     max_epochs: int = MAX_EPOCHS,
     seed: int = 1,
 ) -> DataFrame:
@@ -126,6 +126,6 @@ WEIGHTS = {"lang": {"en": 2.0}}
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Documents chosen for half the corpus' tokens at the target weights."""
+    """Documents chosen for a budget as large as the corpus, at the target weights."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     return mix(docs, source_tree(), WEIGHTS).select("doc_id", "lang", "source", "epochs")

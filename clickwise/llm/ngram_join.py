@@ -137,7 +137,7 @@ def ngram_components(
     )
     links = linking.check_tiles(
         linking.stored(members, "ngram-tiles"),
-        partial(_sets_of, n=n), _names, numerator, denominator,
+        partial(_read_sets, n=n), numerator, denominator,
     )
     linked = linking.components(links).select(F.col("node").alias("set_id"), F.col("component").alias("linked"))
     rows = sets.drop("keys").join(linked, "set_id", "left").withColumn("linked", F.coalesce("linked", "set_id"))
@@ -148,12 +148,9 @@ def ngram_components(
     )
 
 
-def _sets_of(texts: pa.Array, n: int) -> list[np.ndarray]:
-    return list(text_sets(texts, n))
-
-
-def _names(sets: list[np.ndarray]) -> np.ndarray:
-    return np.array([set_name(s) for s in sets], np.int64)
+def _read_sets(texts: pa.Array, n: int) -> tuple[list[np.ndarray], np.ndarray]:
+    sets = list(text_sets(texts, n))
+    return sets, np.array([set_name(s) for s in sets], np.int64)
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
