@@ -111,16 +111,21 @@ def remove_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     @F.arrow_udf("struct<text:string,n_lines:bigint,n_removed:bigint>")
     def cut(texts: pa.Array, gone: pa.Array) -> pa.Array:
         data, bounds = words.text_bytes(texts)
-        starts, ends, owner, number = find_lines(data, bounds)
-        place = places(words.segment_hashes(data, starts, ends), number).view(np.int64)
-        cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
-        kept, removed = texts.to_pylist(), np.zeros(len(texts), np.int64)
-        for k, places_gone in enumerate(gone.to_pylist()):
-            if places_gone:
-                out = number[cuts[k] : cuts[k + 1]][np.isin(place[cuts[k] : cuts[k + 1]], places_gone)]
-                drop, removed[k] = set(out.tolist()), len(out)
-                kept[k] = "\n".join(x for i, x in enumerate(kept[k].split("\n")) if i not in drop)
-        return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(np.diff(cuts)), pa.array(removed)], ["text", "n_lines", "n_removed"])
+        kept, counts, removed = [], np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
+        for a, b in words.slices(data, bounds):
+            part = data[bounds[a] : bounds[b]]
+            starts, ends, owner, number = find_lines(part, bounds[a : b + 1] - bounds[a])
+            place = places(words.segment_hashes(part, starts, ends), number).view(np.int64)
+            cuts = np.searchsorted(owner, np.arange(b - a + 1))
+            counts[a:b] = np.diff(cuts)
+            for k, (text, out) in enumerate(zip(texts.slice(a, b - a).to_pylist(), gone.slice(a, b - a).to_pylist())):
+                if out:
+                    own = slice(cuts[k], cuts[k + 1])
+                    drop = set(number[own][np.isin(place[own], out)].tolist())
+                    removed[a + k] = len(drop)
+                    text = "\n".join(x for i, x in enumerate(text.split("\n")) if i not in drop)
+                kept.append(text)
+        return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(counts), pa.array(removed)], ["text", "n_lines", "n_removed"])
 
     joined = linking.join_known(docs, per_text, "doc_id", "left").withColumn("_cut", cut(F.col("text").cast("string"), F.col("_gone")))
     return joined.select(*(F.col("_cut.text") if c == "text" else F.col(c) for c in docs.columns), "_cut.n_lines", "_cut.n_removed")

@@ -159,15 +159,17 @@ def scan_all(texts: pa.Array, fold_case: bool = False) -> Words:
 
 def join_words(found: Words, keep: np.ndarray) -> pa.Array:
     """Each text's kept words (a flag per word), joined by one space."""
-    owner = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))[keep]
-    starts, ends = found.starts[keep], found.ends[keep]
-    last = np.ones(len(owner), bool)
-    last[:-1] = owner[1:] != owner[:-1]
-    sizes = ends - starts + ~last
-    at = np.cumsum(sizes)
-    padded = np.append(found.data, np.uint8(32))
-    out = padded[np.repeat(starts - at + sizes, sizes) + np.arange(at[-1] if len(at) else 0)]
-    out[at[~last] - 1] = 32
-    offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, sizes, len(found.first) - 1))]).astype(np.int64)
-    joined = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(out.astype(np.uint8)))
-    return joined.cast(pa.string())
+    parts = [pa.array([], pa.string())]
+    for a, b in slices(found.data, found.bounds):
+        low, high, base = found.first[a], found.first[b], found.bounds[a]
+        kept = np.flatnonzero(keep[low:high]) + low
+        starts, ends = found.starts[kept] - base, found.ends[kept] - base
+        cuts = np.searchsorted(kept, found.first[a : b + 1])
+        last = np.zeros(len(kept), bool)
+        last[cuts[1:][np.diff(cuts) > 0] - 1] = True
+        sizes = ends - starts + ~last
+        at = np.concatenate([[0], np.cumsum(sizes)])
+        out = np.append(found.data[base : found.bounds[b]], np.uint8(32))[np.repeat(starts - at[:-1], sizes) + np.arange(at[-1])]
+        out[at[1:][~last] - 1] = 32
+        parts.append(pa.StringArray.from_buffers(b - a, pa.py_buffer(at[cuts].astype(np.int32)), pa.py_buffer(out)))
+    return pa.concat_arrays(parts)
