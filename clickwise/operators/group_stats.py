@@ -5,12 +5,9 @@ onto every row of the group. Aggregates combine partially before the shuffle, so
 a key holding a large share of the table costs one pre-aggregated row per map
 task, never the whole group in one task.
 
-Several key sets are attached in one pass: the distinct combinations of all key
-columns (the "grain") are collected once, every group table is joined onto that
-small grain table, and the rows are joined to it once, instead of one join of the
-full table per key set. The joins are ordinary equi-joins that Spark plans as
-broadcast or sort-merge from runtime sizes, splitting skewed partitions when
-adaptive execution is on.
+The statistics of one key set are joined to the rows together. The joins are ordinary
+equi-joins that Spark plans as broadcast or sort-merge from runtime sizes, splitting
+skewed partitions when adaptive execution is on.
 """
 
 from __future__ import annotations
@@ -18,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.functions.numeric import nan_to_null
@@ -78,55 +75,13 @@ def group_tables(df: DataFrame, stats: Sequence[GroupStat]) -> dict[tuple[str, .
     return tables
 
 
-def _window_expr(stat: GroupStat) -> Column:
-    w = Window.partitionBy(*stat.keys)
-    if stat.kind == "count":
-        expr = F.count(F.lit(1)).over(w)
-    elif stat.kind == "count_distinct":
-        expr = F.size(F.collect_set(F.col(stat.value)).over(w))
-    elif stat.kind == "mean":
-        expr = F.avg(nan_to_null(F.col(stat.value)).cast("double")).over(w)
-    else:
-        expr = F.coalesce(
-            F.var_samp(nan_to_null(F.col(stat.value)).cast("double")).over(w), F.lit(0.0)
-        )
-    null_key = F.lit(False)
-    for k in stat.keys:
-        null_key = null_key | F.col(k).isNull()
-    return F.when(null_key, F.lit(None)).otherwise(expr)
-
-
-def add_group_stats(df: DataFrame, stats: Sequence[GroupStat], whole_groups: bool = False) -> DataFrame:
-    """Add one column per statistic to every row of ``df``.
-
-    ``whole_groups`` computes each statistic with a window over its whole group,
-    which is only right when every group is known to be small (the caller's
-    bound, e.g. a table that fits one ordered piece); the default aggregates and
-    joins, which is safe for groups of any size.
-    """
-    stats = list(stats)
-    if not stats:
-        return df
-    if whole_groups:
-        return df.withColumns({s.name: _window_expr(s) for s in stats})
+def add_group_stats(df: DataFrame, stats: Sequence[GroupStat]) -> DataFrame:
+    """Add one column per statistic to every row of ``df``."""
     names = [s.name for s in stats]
     clash = [n for n in names if n in df.columns]
     if clash or len(set(names)) != len(names):
         raise ValueError(f"statistic names clash with columns or each other: {clash or names}")
-    tables = group_tables(df, stats)
-    if len(tables) == 1:
-        (keys, table), = tables.items()
-        return df.join(table, list(keys), "left")
-
-    grain: list[str] = []
-    for keys in tables:
-        for k in keys:
-            if k not in grain:
-                grain.append(k)
-    target = df.select(*grain).distinct()
-    for keys, table in tables.items():
-        target = target.join(table, list(keys), "left")
-    g = target.alias("_grain")
-    cond = [F.col(f"_rows.{c}").eqNullSafe(F.col(f"_grain.{c}")) for c in grain]
-    joined = df.alias("_rows").join(g, cond, "left")
-    return joined.select("_rows.*", *[F.col(f"_grain.{n}") for n in names])
+    out = df
+    for keys, table in group_tables(df, stats).items():
+        out = out.join(table, list(keys), "left")
+    return out.select(*df.columns, *names)

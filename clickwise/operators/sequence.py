@@ -13,12 +13,13 @@ approximate quantiles. Each operator
 4. joins the carried values back on (key, bucket), the same columns the rows are
    already partitioned by, so the rows are not shuffled a second time.
 
-With no key at all the summaries are one row per bucket and are broadcast: the
-bucket count is chosen by the caller, so their size is bounded.
+With no key at all the summaries are one row per bucket. The same steps run at every
+size; only the number of buckets follows the number of rows.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -32,10 +33,8 @@ BUCKET = "_order_bucket"
 
 def order_bounds(df: DataFrame, order_col: str, buckets: int) -> list[float]:
     """Inner boundaries splitting the values of ``order_col`` into ``buckets`` ranges."""
-    if buckets <= 1:
-        return []
     probs = [i / buckets for i in range(1, buckets)]
-    err = max(1e-6, 1.0 / (4 * buckets))
+    err = 1.0 / (4 * buckets)
     qs = df.approxQuantile(order_col, probs, err)
     return sorted({float(q) for q in qs if q is not None})
 
@@ -51,33 +50,25 @@ def with_order_buckets(
 
     Buckets are contiguous in order, so bucket order is row order. The number of
     buckets follows the session's sizing rule (``session.bucket_count``) from
-    ``rows`` (counted if not given). The bucket count is kept in the column's
-    metadata: with a single bucket the operators below use plain whole-group
-    windows, since no group can then exceed one bucket's size.
+    ``rows`` (counted if not given).
     """
     if buckets is None:
         rows = df.count() if rows is None else rows
         buckets = bucket_count(df.sparkSession, rows)
     bounds = order_bounds(df, order_col, buckets)
-    if not bounds:
-        return df.withColumn(out, F.lit(0).alias(out, metadata={"buckets": 1}))
     tmp = f"{out}_value"
-    splits = [float("-inf"), *bounds, float("inf")]
+    # The largest double keeps the list long enough for a table without rows.
+    splits = [float("-inf"), *bounds, sys.float_info.max, float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
     staged = df.withColumn(tmp, F.col(order_col).cast("double"))
     bucket = F.coalesce(F.col(out).cast("int"), F.lit(-1))
     return (
         bucketizer.transform(staged)
-        .withColumn(out, bucket.alias(out, metadata={"buckets": len(bounds) + 1}))
+        .withColumn(out, bucket)
         .drop(tmp)
     )
 
 
-def bucket_total(df: DataFrame, bucket: str = BUCKET) -> int:
-    """Number of order-range buckets recorded on ``df``'s bucket column."""
-    return int(df.schema[bucket].metadata.get("buckets", 0)) if bucket in df.columns else 0
-
-
 def _any_null(keys: Sequence[str]) -> Column:
     cond = F.lit(False)
     for k in keys:
@@ -116,8 +107,6 @@ def prior_aggregates(
     """
     keys = list(keys)
     null_keys = keys if null_keys is None else list(null_keys)
-    if bucket_total(df, bucket) == 1:
-        return _prior_whole_groups(df, keys, order_by, aggs, null_keys)
     part = [*keys, bucket]
     w_local = (
         Window.partitionBy(*part).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
@@ -150,8 +139,6 @@ def prior_aggregates(
     # Summaries come from the windowed rows, which are already partitioned by
     # (key, bucket): the aggregate needs no further shuffle of the rows.
     carry = local.groupBy(*part).agg(*summary_aggs).select(*part, *carry_cols)
-    if not keys:
-        carry = F.broadcast(carry)
     joined = local.join(carry, part, "left")
 
     results = {}
@@ -168,23 +155,6 @@ def prior_aggregates(
     return joined.withColumns(results).drop(*drop)
 
 
-def _prior_whole_groups(df, keys, order_by, aggs, null_keys) -> DataFrame:
-    """The single-bucket case: every group fits one piece, so one window suffices."""
-    w = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    kinds = {
-        "count": lambda c: F.count(F.lit(1)).over(w),
-        "count_nonnull": lambda c: F.count(c).over(w),
-        "sum": lambda c: F.sum(c).over(w),
-        "max": lambda c: F.max(c).over(w),
-    }
-    cols = {}
-    for out, kind, col in aggs:
-        if kind not in kinds:
-            raise ValueError(f"unknown prior aggregate kind {kind!r}")
-        cols[out] = _mask_null_keys(kinds[kind](col), null_keys)
-    return df.withColumns(cols)
-
-
 def _neighbour_value(
     df: DataFrame,
     keys: Sequence[str],
@@ -198,9 +168,6 @@ def _neighbour_value(
     keys = list(keys)
     null_keys = keys if null_keys is None else list(null_keys)
     step = F.lead if direction == "next" else F.lag
-    if bucket_total(df, bucket) == 1:
-        whole = step(F.col(value)).over(Window.partitionBy(*keys).orderBy(*order_by))
-        return df.withColumn(out, _mask_null_keys(whole, null_keys))
     part = [*keys, bucket]
     w_local = Window.partitionBy(*part).orderBy(*order_by)
     w_carry = Window.partitionBy(*keys).orderBy(bucket)
@@ -218,8 +185,6 @@ def _neighbour_value(
         .agg(pick(F.col(value), order_struct).alias(edge))
         .select(*part, step(F.col(edge)).over(w_carry).alias(carry))
     )
-    if not keys:
-        summary = F.broadcast(summary)
     joined = local.join(summary, part, "left")
     result = F.when(F.col(has).isNotNull(), F.col(loc)).otherwise(F.col(carry))
     return joined.withColumn(out, _mask_null_keys(result, null_keys)).drop(has, loc, carry)

@@ -16,6 +16,7 @@ from clickwise.operators.encoding import (
     top_values,
 )
 from clickwise.schema import ID_COLUMNS
+from clickwise.session import scratch_path
 from clickwise.sources import tables
 
 # Values ranked by frequency per feature before the rest share one index.
@@ -24,21 +25,19 @@ KEPT_CATEGORIES = 99
 
 def fit_one_hot_encoder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one-hot vocabulary of ip, app, device, os and channel learned from the
-    unlabelled test clicks."""
-    return fit_one_hot(tables.click_test(spark, tables_dir), ID_COLUMNS)
+    unlabelled test clicks, saved to the shared scratch space and loaded back."""
+    path = fit_one_hot_encoder_job(spark, tables_dir, scratch_path(spark, "one_hot_vocabulary"))
+    return load_vocabulary(spark, path)
 
 
 def fit_one_hot_encoder_job(spark: SparkSession, tables_dir: str, path: str) -> str:
     """Fit the vocabulary and save it at ``path`` for later jobs."""
-    return save_vocabulary(fit_one_hot_encoder(spark, tables_dir), path)
+    return save_vocabulary(fit_one_hot(tables.click_test(spark, tables_dir), ID_COLUMNS), path)
 
 
 def encoder_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit, save to the shared scratch space, and load the vocabulary back."""
-    from clickwise.session import scratch_path
-
-    path = fit_one_hot_encoder_job(spark, tables_dir, scratch_path(spark, "one_hot_vocabulary"))
-    return load_vocabulary(spark, path)
+    return fit_one_hot_encoder(spark, tables_dir)
 
 
 def one_hot_apply(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,7 +30,6 @@ from clickwise.functions.time import day_of_month, epoch_seconds, hour_of_day
 from clickwise.operators.group_stats import GroupStat, add_group_stats
 from clickwise.operators.sequence import (
     BUCKET,
-    bucket_total,
     next_value,
     previous_value,
     prior_aggregates,
@@ -115,12 +114,6 @@ def add_click_features(
         "_epoch": epoch_seconds("click_time"),
     })
     staged = with_order_buckets(base, order_col, buckets, rows=rows)
-    whole_groups = bucket_total(staged) == 1
-    if whole_groups:
-        # The whole table fits one piece: one shuffle on the leading key serves every
-        # window keyed by (partition, ip, ...); each window then only sorts.
-        staged = staged.repartition(*prefix, "ip")
-
     stats = [s.with_prefix(prefix) for s in GROUP_STATS]
     if label_col != "is_attributed" or leak_free:
         stats = [s for s in stats if s.name != "ip_app_channel_mean_attrib"]
@@ -128,7 +121,7 @@ def add_click_features(
             stats.append(GroupStat(
                 "ip_app_channel_mean_attrib", "mean", (*prefix, "ip", "app", "channel"), label_col
             ))
-    out = add_group_stats(staged, stats, whole_groups=whole_groups)
+    out = add_group_stats(staged, stats)
 
     for name, keys in RUNNING_COUNTS:
         out = prior_aggregates(out, [*prefix, *keys], [order_col], [(name, "count", None)])
@@ -190,11 +183,8 @@ def click_features_leak_free(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_clicks(df: DataFrame, n: int, order_col: str = "row_id") -> DataFrame:
     """The first ``n`` rows by ``order_col`` (all rows if fewer), independent of storage
-    order. The cut-off is found with a distributed rank, never a driver-side sort."""
-    from clickwise.operators.sequence import positions
-
-    ranked = positions(df, order_col, out="_rank")
-    return ranked.where(F.col("_rank") < n).drop("_rank")
+    order. Each task keeps its own first ``n``, so the table is never sorted whole."""
+    return df.orderBy(order_col).limit(n)
 
 
 def preview_first_rows_features(spark: SparkSession, tables_dir: str, n: int = 10_000) -> DataFrame:

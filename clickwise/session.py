@@ -25,14 +25,11 @@ def rows_per_bucket(spark: SparkSession) -> int:
 def bucket_count(spark: SparkSession, rows: int, per_bucket: int | None = None) -> int:
     """Number of order-range buckets for a table of ``rows`` rows.
 
-    One bucket when the whole table fits in one piece; otherwise enough buckets that
-    none holds more than about ``per_bucket`` rows, and at least one per shuffle
-    partition.
+    Enough that none holds more than about ``per_bucket`` rows, and at least one per
+    shuffle partition.
     """
     per_bucket = per_bucket or rows_per_bucket(spark)
-    if rows <= per_bucket:
-        return 1
-    return max(math.ceil(rows / per_bucket), shuffle_partitions(spark))
+    return max(math.ceil(rows / per_bucket), shuffle_partitions(spark), 2)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

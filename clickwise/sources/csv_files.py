@@ -18,8 +18,10 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 def _cast(col: str, dtype: T.DataType):
     c = F.col(f"`{col}`")
     if isinstance(dtype, _INTEGRAL):
-        whole = c.try_cast("double")
-        return F.when(whole == F.floor(whole), whole).try_cast(dtype).alias(col)
+        # "1.0" is a whole number too, but large integers must not pass through double.
+        number = c.try_cast("double")
+        whole = F.when(number == F.floor(number), number).try_cast(dtype)
+        return F.coalesce(c.try_cast(dtype), whole).alias(col)
     return c.try_cast(dtype).alias(col)
 
 

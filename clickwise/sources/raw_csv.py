@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from clickwise.operators.sequence import positions
 
-# Split on commas that are followed by an even number of double quotes.
-FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+# A field and the comma before it, read from left to right: commas inside double quotes
+# belong to the field, and an unclosed quote reaches to the end of the line.
+FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 MAX_UINT32 = 4294967295
 MAX_UINT16 = 65535
 
@@ -37,7 +38,8 @@ def _unquote(f: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """CSV fields of a line, unquoted."""
-    return F.transform(F.split(line, FIELD_SPLIT, -1), _unquote)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
+    return F.transform(fields, _unquote)
 
 
 def prepared_lines(lines: DataFrame, prefix: str | None = None) -> DataFrame:
@@ -45,7 +47,7 @@ def prepared_lines(lines: DataFrame, prefix: str | None = None) -> DataFrame:
     lines removed and ``fields`` split."""
     if prefix is not None:
         lines = lines.where(F.col("file_name").startswith(prefix))
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), "\r\\z", "")
     return (
         lines.withColumn("_text", text)
         .where(F.col("_text") != "")
@@ -70,7 +72,7 @@ def field(name: str) -> Column:
 
 
 def _unsigned(v: Column, digits: int, top: int) -> Column:
-    ok = v.rlike(f"^[0-9]{{1,{digits}}}$")
+    ok = v.rlike(f"^[0-9]{{1,{digits}}}\\z")
     n = F.when(ok, v).cast("long")
     return F.when(n <= top, n)
 
@@ -179,15 +181,16 @@ def parse_test_lines(lines: DataFrame, prefix: str = "raw/test/") -> tuple[DataF
     return good, quarantine(typed)
 
 
-_INT = r"^[+-]?[0-9]+$"
-_DOUBLE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INT = r"^[+-]?[0-9]+\z"
+_DOUBLE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 INFERRED_TYPES = ("int", "long", "double", "timestamp", "string")
 
 
 def infer_types(lines: DataFrame, prefix: str | None = None) -> DataFrame:
     """Per file and header column, the first of int, long, double, timestamp and
     string that every non-empty value of well-formed data lines fits."""
-    bound = bind_by_header(prepared_lines(lines, prefix))
+    prepared = prepared_lines(lines, prefix)
+    bound = bind_by_header(prepared)
     good = bound.where(F.size("fields") == F.size("header"))
     values = good.select("file_name", F.posexplode("fields").alias("column_index", "v")).where(
         F.col("v") != ""
@@ -204,8 +207,8 @@ def infer_types(lines: DataFrame, prefix: str | None = None) -> DataFrame:
         F.bool_and("is_int").alias("i"), F.bool_and("is_long").alias("l"),
         F.bool_and("is_double").alias("d"), F.bool_and("is_time").alias("t"),
     )
-    names = bound.select("file_name", "header").distinct().select(
-        "file_name", F.posexplode("header").alias("column_index", "column_name")
+    names = prepared.where(F.col("line_no") == 1).select(
+        "file_name", F.posexplode("fields").alias("column_index", "column_name")
     )
     kind = (
         F.when(F.col("i"), "int").when(F.col("l"), "long").when(F.col("d"), "double")

@@ -144,3 +144,20 @@ def test_quoted_fields_and_reordered_header(spark):
     rows = good.collect()
     assert len(rows) == 1 and rows[0].ip == 7 and rows[0].os is None and rows[0].is_attributed == 1
     assert [r.line_no for r in bad.collect()] == [4]
+
+
+def test_stray_marks_in_lines(spark):
+    # Made-up lines: one or two carriage returns, and a quote that is never closed.
+    header = "ip,app,device,os,channel,click_time,attributed_time,is_attributed,user_agent"
+    good = "1,2,3,4,5,2031-03-06 14:00:00,,0"
+    lines = [header, f'{good},"a, ""b"""\r', f"{good},x\r\r", f'{good},5" screen', f"1\r,{good[2:]},x"]
+    rows = [("raw/train/a.csv", i + 1, x) for i, x in enumerate(lines)]
+    rows += [("raw/train/only-header.csv", 1, "ip,app"), ("raw/train/cr.csv", 1, "is_attributed"),
+             ("raw/train/cr.csv", 2, "0\r\r")]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    typed, rejected = raw_csv.parse_click_lines(df.where("file_name like '%a.csv'"), with_position=False)
+    assert sorted(r.line_no for r in typed.collect()) == [2, 3, 4]
+    assert [r.line_no for r in rejected.collect()] == [5]
+    kinds = {(r.file_name[10:], r.column_name): r.inferred_type for r in raw_csv.infer_types(df).collect()}
+    assert kinds["only-header.csv", "ip"] == "string"
+    assert kinds["cr.csv", "is_attributed"] == "string"
