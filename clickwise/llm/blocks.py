@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from clickwise import session
 
 # Text bytes of one block, unless a single document is longer.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 # Keys that one part sees.
 PART_KEYS = 3_000_000
 LAST_ID = 2**63 - 1
