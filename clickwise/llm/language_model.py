@@ -19,6 +19,9 @@ from clickwise.llm import words
 
 ORDER = 2
 BACKOFF = 0.4
+# Bytes by which an n-gram is known within its part: with a few million n-grams in a
+# part, two of them are alike in about one part of a hundred.
+HASH_BYTES = 6
 
 
 def _grams(found: words.Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -34,6 +37,18 @@ def _distinct(grams: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np
     return names[order], place[at], counts[order]
 
 
+def _pack(grams: np.ndarray, parts: int) -> pa.Array:
+    """The low bytes of n-gram hashes, as one binary value per part."""
+    cuts = np.searchsorted(B.part_of(grams, parts), np.arange(parts + 1)) * HASH_BYTES
+    low = np.ascontiguousarray(grams.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
+    return pa.BinaryArray.from_buffers(pa.binary(), parts, [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(low)])
+
+
+def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
+    low = np.frombuffer(b"".join(packed.to_pylist()), np.uint8).reshape(-1, HASH_BYTES)
+    return np.pad(low, ((0, 0), (0, 8 - HASH_BYTES))).view(np.uint64).ravel()
+
+
 def word_scores(found: words.Words, counts: list[np.ndarray], total: int) -> np.ndarray:
     """Log score of every word. ``counts[n - 1]`` has, for each word, how often the n-gram
     that starts there occurs in other documents; -1 where none starts."""
@@ -62,19 +77,19 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     names = [f"{kind}{n}" for n in range(1, order + 1) for kind in ("grams", "counts")]
 
     def send(table: pa.Table) -> pa.Table:
-        found, rows = words.scan_all(table.column("text")), None
+        found, rows = words.scan_all(table.column("text")), {}
         for n in range(1, order + 1):
             grams, _, counts = _distinct(_grams(found, n)[0], parts)
-            dealt = B.deal(table.column("block")[0].as_py(), grams, parts, {f"grams{n}": grams.view(np.int64), f"counts{n}": counts.astype(np.int32)})
-            rows = dealt if rows is None else rows.append_column(f"grams{n}", dealt.column(f"grams{n}")).append_column(f"counts{n}", dealt.column(f"counts{n}"))
-        return rows
+            dealt = B.deal(table.column("block")[0].as_py(), grams, parts, {"counts": counts.astype(np.int32)})
+            rows |= {"block": dealt["block"], "part": dealt["part"], f"grams{n}": _pack(grams, parts), f"counts{n}": dealt["counts"]}
+        return pa.table(rows)
 
     def add_up(table: pa.Table) -> pa.Table:
         each = np.full(table.num_rows, B.flat(table, "counts1").sum(), np.int64)
         out = {"part": table.column("part"), "block": table.column("block"), "words": each}
         for n in range(1, order + 1):
             counts = B.flat(table, f"counts{n}")
-            _, at = np.unique(B.flat(table, f"grams{n}"), return_inverse=True)
+            _, at = np.unique(_unpack(table.column(f"grams{n}")), return_inverse=True)
             totals = np.bincount(at, counts).astype(np.int64)[at] if len(at) else counts.astype(np.int64)
             cuts = np.concatenate([[0], np.cumsum(table.column(f"counts{n}").combine_chunks().value_lengths().to_numpy())])
             out[f"totals{n}"] = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(totals))
@@ -96,7 +111,7 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
         sums = np.bincount(owner.astype(np.int64), word_scores(found, counts, total), docs.num_rows)
         return pa.table({"doc_id": docs.column("doc_id"), "n_words": size, "log_score": sums})
 
-    types = {"grams": "array<bigint>", "counts": "array<int>"}
+    types = {"grams": "binary", "counts": "array<int>"}
     sent = blocks.groupBy("block").applyInArrow(send, "block int, part int, " + ", ".join(f"{n} {types[n.rstrip('0123456789')]}" for n in names))
     lists = ", ".join(f"totals{n} array<bigint>" for n in range(1, order + 1))
     told = sent.groupBy("part").applyInArrow(add_up, f"part int, block int, words bigint, {lists}")
