@@ -25,6 +25,8 @@ KEYS_PER_TASK = 4_000_000
 # Text bytes of one tile; larger groups are compared as pairs of such tiles.
 TILE_BYTES = 8 << 20
 BITMAP_WORDS = 32
+# Links handled by one task at least, once every core has a task.
+LINKS_PER_TASK = 500_000
 # Rows of a few numbers each that may be broadcast: some 50 MB.
 BROADCAST_ROWS = 500_000
 
@@ -124,30 +126,36 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """
     edges = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b").distinct()
     edges = edges.checkpoint()
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     moved: DataFrame | None = None
-    step = 0
-    while not edges.isEmpty():
+    step, most = 0, 0
+    while count := edges.count():
+        # Links get fewer from round to round. Merging shuffle partitions to match keeps
+        # late rounds from running thousands of tasks, each with files, for a few links.
+        tasks = max(cores, count // LINKS_PER_TASK)
+        most = max(most, tasks)
+        edges = edges.coalesce(tasks)
         both = edges.union(edges.select("b", "a"))
-        degree = both.groupBy("a").agg(F.count("*").alias("n")) if step % 2 == 0 else None
         rank = F.xxhash64("b", F.lit(step))
-        if degree is not None:
-            sized = both.join(degree.select(F.col("a").alias("b"), "n"), "b").select("a", "b", (-F.col("n")).alias("n"))
-            own = degree.select("a", F.col("a").alias("b"), (-F.col("n")).alias("n"))
+        if step % 2 == 0:
+            degree = both.groupBy("a").agg((-F.count("*")).alias("n")).coalesce(tasks)
+            sized = both.join(degree.withColumnRenamed("a", "b"), "b").select("a", "b", "n").coalesce(tasks)
+            own = degree.select("a", F.col("a").alias("b"), "n")
         else:
             sized = both.withColumn("n", F.lit(0).cast("long"))
-            own = both.select("a", F.col("a").alias("b"), F.lit(0).cast("long").alias("n")).distinct()
+            own = sized.select("a", F.col("a").alias("b"), "n")
         best = (
-            sized.select("a", "b", "n").union(own)
+            sized.union(own)
             .groupBy("a").agg(F.min(F.struct("n", rank.alias("r"), "b")).alias("m"))
             .select(F.col("a").alias("node"), F.col("m.b").alias("component"))
-            .checkpoint()
+            .coalesce(tasks).checkpoint()
         )
         to_a = best.select(F.col("node").alias("a"), F.col("component").alias("x"))
         to_b = best.select(F.col("node").alias("b"), F.col("component").alias("y"))
         edges = (
-            edges.join(to_a, "a").join(to_b, "b").where("x <> y")
+            edges.join(to_a, "a").coalesce(tasks).join(to_b, "b").where("x <> y")
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-            .distinct().checkpoint()
+            .coalesce(tasks).distinct().coalesce(tasks).checkpoint()
         )
         if moved is None:
             moved = best
@@ -155,7 +163,7 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
             step_to = best.select(F.col("node").alias("component"), F.col("component").alias("next"))
             moved = moved.join(step_to, "component", "left").select(
                 "node", F.coalesce("next", "component").alias("component")
-            )
+            ).coalesce(most)
         step += 1
     if moved is None:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
