@@ -27,7 +27,8 @@ KINDS = ("count", "count_distinct", "mean", "var")
 class GroupStat:
     """One statistic: ``name`` = ``kind`` of ``value`` over rows with equal ``keys``.
 
-    ``count`` counts rows; ``count_distinct`` counts distinct non-null values;
+    ``count`` counts rows; ``count_distinct`` counts distinct non-null values, for
+    columns such as ids and hours whose distinct values fit in one row;
     ``mean`` averages non-null values (null if none); ``var`` is the sample
     variance of non-null values, 0 with fewer than two. A null key gives null.
     """
@@ -51,7 +52,8 @@ def _aggregate(stat: GroupStat) -> Column:
     if stat.kind == "count":
         expr = F.count(F.lit(1))
     elif stat.kind == "count_distinct":
-        expr = F.count_distinct(F.col(stat.value))
+        # Sets merge before and after one shuffle; count_distinct would need two.
+        expr = F.size(F.collect_set(F.col(stat.value))).cast("long")
     elif stat.kind == "mean":
         expr = F.avg(nan_to_null(F.col(stat.value)).cast("double"))
     else:

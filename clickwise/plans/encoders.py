@@ -56,7 +56,8 @@ def categorical_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def categorical_encode_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each labelled click's ids mapped to their capped frequency index."""
     train = tables.click_train(spark, tables_dir)
-    top = top_values(frequency_counts(train, ID_COLUMNS), KEPT_CATEGORIES)
+    # At most 99 rows per column, computed once for the five lookups.
+    top = top_values(frequency_counts(train, ID_COLUMNS), KEPT_CATEGORIES).checkpoint()
     encoded = encode_capped(train.select("row_id", *ID_COLUMNS), top, ID_COLUMNS, KEPT_CATEGORIES)
     return encoded.select("row_id", *[F.col(f"{f}_index") for f in ID_COLUMNS])
 
