@@ -300,27 +300,23 @@ def build_rounds_job(spark: SparkSession, tables_dir: str, output_dir: str) -> D
 
 def resume_build_rounds_job(spark: SparkSession, tables_dir: str, output_dir: str,
                             leak_free_train_labels: bool = False) -> DataFrame:
-    """Finish a build that stopped part-way: committed outputs are kept as they are,
-    the missing ones are computed (only their rounds are featurized) and published
-    together. Rows of attempts that never committed are never read."""
+    """Finish a build that stopped part-way: committed outputs are kept as they are, and
+    each missing round is computed, written and published before the next begins, so
+    another stop loses one round at most. Rows of attempts that never committed are
+    never read."""
     from clickwise.sources.outputs import committed_parts
 
     done = set(committed_parts(spark, output_dir, _part_cols()))
-    missing = [(r, s) for r in ROUNDS for s in SPLITS if (r, s) not in done]
     train = tables.click_train(spark, tables_dir)
     test = tables.click_test(spark, tables_dir)
-    full = featurized_rounds(train, test, leak_free_train_labels=leak_free_train_labels)
-    full = full.select(*OUTPUT_COLUMNS)
-    if missing:
-        need_rounds = tuple(sorted({r for r, _ in missing}))
-        todo = featurized_rounds(train, test, rounds=need_rounds,
-                                 leak_free_train_labels=leak_free_train_labels)
-        todo = todo.select(*OUTPUT_COLUMNS)
-        wanted = F.lit(False)
-        for r, s in missing:
-            wanted = wanted | ((F.col("round") == r) & (F.col("split") == s))
-        write_rounds(todo.where(wanted), output_dir, missing)
-    return read_rounds(spark, output_dir, full.schema)
+    for r in ROUNDS:
+        missing = [s for s in SPLITS if (r, s) not in done]
+        if missing:
+            todo = featurized_rounds(train, test, rounds=(r,),
+                                     leak_free_train_labels=leak_free_train_labels)
+            write_rounds(todo.select(*OUTPUT_COLUMNS).where(F.col("split").isin(missing)),
+                         output_dir, [(r, s) for s in missing])
+    return read_rounds(spark, output_dir, output_schema())
 
 
 def build_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,6 +61,33 @@ def test_resume_after_stop_keeps_finished_and_ignores_aborted(spark, sf001, scra
     assert len(kept) == int(((again["round"] == 1) & again["split"].isin(["train", "val"])).sum())
 
 
+def test_stop_after_first_round_keeps_its_files(spark, sf001, scratch_dir, monkeypatch):
+    def small_rounds(train, test, rounds, leak_free_train_labels=False):
+        # Made up for the test: one empty row per output.
+        base = spark.createDataFrame([(r, s) for r in rounds for s in R.SPLITS], "round int, split string")
+        return base.select(*[F.col(f.name) if f.name in base.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                             for f in R.output_schema()])
+
+    monkeypatch.setattr(R, "featurized_rounds", small_rounds)
+    out = scratch_dir + "/stopped"
+    write = R.write_rounds
+
+    def write_first_only(df, out_dir, parts):
+        if parts[0][0] > 1:
+            raise RuntimeError("stopped")
+        return write(df, out_dir, parts)
+
+    monkeypatch.setattr(R, "write_rounds", write_first_only)
+    with pytest.raises(RuntimeError, match="stopped"):
+        R.resume_build_rounds_job(spark, sf001, out)
+    first = R.read_rounds(spark, out, R.output_schema())
+    assert {r["round"] for r in first.select("round").distinct().collect()} == {1}
+    monkeypatch.setattr(R, "write_rounds", write)
+    resumed = R.resume_build_rounds_job(spark, sf001, out)
+    assert set(first.inputFiles()) < set(resumed.inputFiles())
+    assert {r["round"] for r in resumed.select("round").distinct().collect()} == {1, 2, 3}
+
+
 def test_processed_split_profile_laws(spark, sf001):
     prof = R.processed_split_profile(spark, sf001).toPandas().set_index("column_name")
     assert list(prof.index) == R.OUTPUT_COLUMNS
