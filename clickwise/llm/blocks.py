@@ -26,7 +26,7 @@ PART_KEYS = 3_000_000
 LAST_ID = 2**63 - 1
 
 
-def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
+def in_blocks(docs: DataFrame, keys_per_word: int = 1) -> tuple[DataFrame, int]:
     """(block, doc_id, text) rows and the number of parts for their keys. Smaller ids are
     in smaller blocks; equal ids share one. Rows without id come last."""
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -35,7 +35,7 @@ def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
     cuts = rows.approxQuantile("doc_id", [k / blocks for k in range(1, blocks)], 0.1 / blocks) if blocks > 1 else []
     splits = [-float("inf"), *sorted({*cuts, float(LAST_ID)}), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="_id", outputCol="_block").transform(rows.withColumn("_id", F.col("doc_id").cast("double")))
-    parts = max(session.shuffle_partitions(docs.sparkSession), int(size // 5 // PART_KEYS))
+    parts = max(session.shuffle_partitions(docs.sparkSession), int(keys_per_word * size // 5 // PART_KEYS))
     return ranged.select(F.col("_block").cast("int").alias("block"), "doc_id", "text"), parts
 
 

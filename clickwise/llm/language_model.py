@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 from clickwise.llm import blocks as B
 from clickwise.llm import words
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 # Bytes by which an n-gram is known within its part: with a few million n-grams in a
 # part, two of them are alike in about one part of a hundred.
 HASH_BYTES = 6
+LOW = np.uint64(2 ** (8 * HASH_BYTES) - 1)
+# Bytes of an n-gram's count in one block, and in the corpus.
+COUNT_BYTES = 4
+TOTAL_BYTES = 8
 
 
 def _grams(found: words.Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -29,24 +33,46 @@ def _grams(found: words.Words, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _distinct(grams: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct n-grams by part, the place of each occurrence among them, and counts."""
-    names, at, counts = np.unique(grams, return_inverse=True, return_counts=True)
+    """Distinct n-grams by part and low bytes, the place of each occurrence among them,
+    and counts."""
+    cut = np.uint64(64 - 8 * HASH_BYTES)
+    turned, at, counts = np.unique((grams << cut) | (grams >> (np.uint64(64) - cut)), return_inverse=True, return_counts=True)
+    names = (turned >> cut) | (turned << (np.uint64(64) - cut))
     order = np.argsort(B.part_of(names, parts), kind="stable")
     place = np.empty(len(names), np.int64)
     place[order] = np.arange(len(names))
     return names[order], place[at], counts[order]
 
 
-def _pack(grams: np.ndarray, parts: int) -> pa.Array:
-    """The low bytes of n-gram hashes, as one binary value per part."""
-    cuts = np.searchsorted(B.part_of(grams, parts), np.arange(parts + 1)) * HASH_BYTES
-    low = np.ascontiguousarray(grams.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
-    return pa.BinaryArray.from_buffers(pa.binary(), parts, [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(low)])
-
-
-def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
-    low = np.frombuffer(b"".join(packed.to_pylist()), np.uint8).reshape(-1, HASH_BYTES)
-    return np.pad(low, ((0, 0), (0, 8 - HASH_BYTES))).view(np.uint64).ravel()
+def _pack(values: np.ndarray, cuts: np.ndarray, width: int) -> pa.Array:
+    """The low bytes of numbers, compressed to one binary value per run between cuts.
+
+    Hashes (HASH_BYTES wide, each run sorted by them) are sent as steps from one to the
+    next. All lowest bytes come first, then all second ones, so that the high bytes of
+    steps and counts, nearly all zero, cost next to nothing."""
+    runs = []
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        run = values[a:b].astype(np.uint64)
+        if width == HASH_BYTES:
+            run = np.diff(run & LOW, prepend=np.uint64(0))
+        planes = run.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+        runs.append(int(b - a).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True) if a < b else b"")
+    return pa.array(runs, pa.binary())
+
+
+def _unpack(packed: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all runs, and where each run starts and the last one ends."""
+    runs = packed.to_pylist()
+    cuts = np.cumsum([0, *(int.from_bytes(run[:4], "little") for run in runs)])
+    values = np.zeros((cuts[-1], 8), np.uint8)
+    numbers = values.view(np.uint64).ravel()
+    for run, a, b in zip(runs, cuts[:-1], cuts[1:]):
+        if a < b:
+            planes = pa.decompress(run[4:], int(b - a) * width, "zstd")
+            values[a:b, :width] = np.frombuffer(planes, np.uint8).reshape(width, -1).T
+            if width == HASH_BYTES:
+                np.cumsum(numbers[a:b], out=numbers[a:b])
+    return numbers, cuts
 
 
 def word_scores(found: words.Words, counts: list[np.ndarray], total: int) -> np.ndarray:
@@ -73,26 +99,25 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     Counts cover all words of all rows. Null and blank texts have no words, score 0 and
     null perplexity. A repeated row counts as another document.
     """
-    blocks, parts = B.in_blocks(docs)
+    blocks, parts = B.in_blocks(docs, order)
     names = [f"{kind}{n}" for n in range(1, order + 1) for kind in ("grams", "counts")]
 
     def send(table: pa.Table) -> pa.Table:
-        found, rows = words.scan_all(table.column("text")), {}
+        found = words.scan_all(table.column("text"))
+        rows = {"block": np.full(parts, table.column("block")[0].as_py(), np.int32), "part": np.arange(parts, dtype=np.int32)}
         for n in range(1, order + 1):
             grams, _, counts = _distinct(_grams(found, n)[0], parts)
-            dealt = B.deal(table.column("block")[0].as_py(), grams, parts, {"counts": counts.astype(np.int32)})
-            rows |= {"block": dealt["block"], "part": dealt["part"], f"grams{n}": _pack(grams, parts), f"counts{n}": dealt["counts"]}
+            cuts = np.searchsorted(B.part_of(grams, parts), np.arange(parts + 1))
+            rows |= {f"grams{n}": _pack(grams, cuts, HASH_BYTES), f"counts{n}": _pack(counts, cuts, COUNT_BYTES)}
         return pa.table(rows)
 
     def add_up(table: pa.Table) -> pa.Table:
-        each = np.full(table.num_rows, B.flat(table, "counts1").sum(), np.int64)
+        each = np.full(table.num_rows, _unpack(table.column("counts1"), COUNT_BYTES)[0].sum(), np.int64)
         out = {"part": table.column("part"), "block": table.column("block"), "words": each}
         for n in range(1, order + 1):
-            counts = B.flat(table, f"counts{n}")
-            _, at = np.unique(_unpack(table.column(f"grams{n}")), return_inverse=True)
-            totals = np.bincount(at, counts).astype(np.int64)[at] if len(at) else counts.astype(np.int64)
-            cuts = np.concatenate([[0], np.cumsum(table.column(f"counts{n}").combine_chunks().value_lengths().to_numpy())])
-            out[f"totals{n}"] = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(totals))
+            counts, cuts = _unpack(table.column(f"counts{n}"), COUNT_BYTES)
+            _, at = np.unique(_unpack(table.column(f"grams{n}"), HASH_BYTES)[0], return_inverse=True)
+            out[f"totals{n}"] = _pack(np.bincount(at, counts)[at], cuts, TOTAL_BYTES)
         return pa.table(out)
 
     def score(docs: pa.Table, totals: pa.Table) -> pa.Table:
@@ -104,16 +129,15 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
             _, place, _ = _distinct(grams, parts)
             _, own, times = np.unique(words.mix(grams + owner[at] * np.uint64(0x9E3779B97F4A7C15)), return_inverse=True, return_counts=True)
             others = np.full(len(found.hashes), -1, np.int64)
-            others[at] = B.flat(totals, f"totals{n}")[place] - times[own]
+            others[at] = _unpack(totals.column(f"totals{n}"), TOTAL_BYTES)[0].astype(np.int64)[place] - times[own]
             counts.append(others)
         size = np.diff(found.first)
         total = int(totals.column("words").to_numpy().sum())
         sums = np.bincount(owner.astype(np.int64), word_scores(found, counts, total), docs.num_rows)
         return pa.table({"doc_id": docs.column("doc_id"), "n_words": size, "log_score": sums})
 
-    types = {"grams": "binary", "counts": "array<int>"}
-    sent = blocks.groupBy("block").applyInArrow(send, "block int, part int, " + ", ".join(f"{n} {types[n.rstrip('0123456789')]}" for n in names))
-    lists = ", ".join(f"totals{n} array<bigint>" for n in range(1, order + 1))
+    sent = blocks.groupBy("block").applyInArrow(send, "block int, part int, " + ", ".join(f"{name} binary" for name in names))
+    lists = ", ".join(f"totals{n} binary" for n in range(1, order + 1))
     told = sent.groupBy("part").applyInArrow(add_up, f"part int, block int, words bigint, {lists}")
     scored = B.finish(blocks, told, score, "doc_id bigint, n_words bigint, log_score double")
     return scored.select(

@@ -84,5 +84,12 @@ def test_scores_match_plain_counts(documents, monkeypatch, order):
         assert got[i].n_words == len(words) and math.isclose(got[i].log_score, expected, abs_tol=1e-6)
 
 
+def test_longer_context_counts(documents):
+    rows = [(1, "a b c"), (2, "x b c a b y"), (3, "a b c"), (4, "x b c")]
+    got = {r.doc_id: r.log_score for r in language_model.score_documents(documents(rows)).collect()}
+    # "a" 2 of 15 words, "b" after "a" 2 of 2, "c" after "a b" 1 of 2 (after "b" alone, 3 of 4)
+    assert math.isclose(got[1], math.log(2 / 15) + math.log(2 / 2) + math.log(1 / 2), abs_tol=1e-6)
+
+
 def test_no_documents(documents):
     assert language_model.score_documents(documents([])).count() == 0
