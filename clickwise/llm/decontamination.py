@@ -33,6 +33,8 @@ LEAST_WORDS = 8
 RECALL = 0.98
 SAMPLED = 2
 MOST_REPETITIONS = 64
+# Edited copies by which the recall is told; with 200, chance moves it by a hundredth.
+TRIALS = 1_000
 # Anchors of an item beyond those that the edits allowed could take away.
 SPARE_ANCHORS = 4
 # Items searched in one pass over the documents; more items take more passes.
@@ -109,8 +111,9 @@ def _group(ids: np.ndarray, items: list[np.ndarray], anchors: list[np.ndarray])
     owners = np.repeat(np.arange(len(items)), [len(a) for a in anchors])
     group = Items(ids, bounds, flat, window, np.unique(flat[starts]), np.zeros((0, SAMPLED), int), [])
     rng = np.random.default_rng(5)
-    chosen = rng.integers(0, len(items), 200)
-    copies = [edited(items[k], int(len(items[k]) * MAX_EDITS), rng) for k in chosen]
+    chosen = rng.integers(0, len(items), TRIALS)
+    # In a document other words follow the copy, and late windows read them.
+    copies = [np.append(edited(items[k], int(len(items[k]) * MAX_EDITS), rng), rng.integers(1, 2**62, window, np.uint64)) for k in chosen]
     copied, ends = np.concatenate(copies), np.cumsum([0, *map(len, copies)])
     tries = np.flatnonzero(contained(copied, group.anchors))
     copy = np.searchsorted(ends, tries, "right") - 1
