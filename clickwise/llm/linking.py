@@ -203,6 +203,23 @@ def links_in_tile(sets: list[np.ndarray], numerator: int, denominator: int) -> l
     return found
 
 
+def deal_tiles(members: DataFrame) -> DataFrame:
+    """``tile``, ``i``, ``j``, ``text`` and ``bin``: the texts of every two blocks of a tile
+    that are to be compared, in bins of a few blocks each."""
+    length = F.octet_length("text") + 64
+    blocks = members.groupBy("tile").agg(F.sum(length).alias("size")).withColumn("blocks", F.ceil(F.col("size") / TILE_BYTES).cast("int"))
+    # Each text is copied once for every other block of its tile.
+    copied = blocks.agg(F.sum(F.col("size") * F.greatest(F.col("blocks") - 1, F.lit(1)))).first()[0] or 0
+    bins = max(session.shuffle_partitions(members.sparkSession), 2 * copied // TILE_BYTES)
+    mine = F.pmod(F.xxhash64("text"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: (j != F.col("mine")) | (F.col("blocks") == 1))
+    return (
+        members.join(blocks.drop("size"), "tile").withColumn("mine", mine).withColumn("other", F.explode(others))
+        .select("tile", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "text")
+        .withColumn("bin", F.pmod(F.xxhash64("tile", "i", "j"), F.lit(bins)))
+    )
+
+
 def check_tiles(
     members: DataFrame,
     read_sets: Callable[[pa.Array], tuple[list[np.ndarray], np.ndarray]],
@@ -216,19 +233,6 @@ def check_tiles(
     compared in a task of their own: no pair is missed and no task holds a whole large
     group. ``read_sets`` gives each text's sorted distinct hashes and its node.
     """
-    spark = members.sparkSession
-    length = F.octet_length("text") + 64
-    blocks = members.groupBy("tile").agg(F.ceil(F.sum(length) / TILE_BYTES).cast("int").alias("blocks"))
-    total = members.agg(F.sum(length)).first()[0] or 0
-    bins = max(session.shuffle_partitions(spark), 2 * total // TILE_BYTES)
-    mine = F.pmod(F.xxhash64("text"), F.col("blocks")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: (j != F.col("mine")) | (F.col("blocks") == 1))
-    dealt = (
-        members.join(blocks, "tile").withColumn("mine", mine).withColumn("other", F.explode(others))
-        .select("tile", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "text")
-        .withColumn("bin", F.pmod(F.xxhash64("tile", "i", "j"), F.lit(bins)))
-    )
-
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("tile", "ascending"), ("i", "ascending"), ("j", "ascending")])
         key = np.stack([table.column(c).to_numpy() for c in ("tile", "i", "j")])
@@ -243,4 +247,4 @@ def check_tiles(
                 b.append(nodes[pairs[:, 1]])
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
-    return dealt.groupBy("bin").applyInArrow(compare, "a bigint, b bigint")
+    return deal_tiles(members).groupBy("bin").applyInArrow(compare, "a bigint, b bigint")

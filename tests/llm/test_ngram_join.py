@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickwise.llm import linking, ngram_join
 
@@ -63,6 +64,15 @@ def test_large_groups_are_compared_block_by_block(documents, monkeypatch):
     assert result(ngram_join.ngram_components(documents(rows), 3, 80, 100)) == brute_force(rows, 3, 80, 100)
 
 
+def test_bins_of_a_large_group_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(linking, "TILE_BYTES", 2_000)
+    members = spark.createDataFrame([(1, f"{k} " * 40) for k in range(400)], "tile long, text string")
+    dealt = linking.deal_tiles(members)
+    assert dealt.select("text").distinct().count() == 400
+    sizes = [sum(map(len, r.texts)) for r in dealt.groupBy("bin").agg(F.collect_list("text").alias("texts")).collect()]
+    assert max(sizes) <= 12 * linking.TILE_BYTES
+
+
 def test_sample_documents(spark):
     tables = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{tables}/documents.parquet").collect()]
