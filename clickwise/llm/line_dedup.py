@@ -23,6 +23,8 @@ ROWS = 4
 # Least Jaccard similarity of linked lines, in percent. At 80 %, a band agrees with
 # probability 0.8^4, and one of ten bands with 99.5 %.
 SIMILARITY = 80
+# Bytes of text whose shingles are made together (one text may be longer).
+LINE_SLICE = 1 << 18
 
 _TURNS = (np.random.default_rng(71).integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2)) + np.uint32(1)
 
@@ -63,7 +65,7 @@ def line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, line, place, node and band keys of every line."""
     for batch in batches:
         data, bounds = words.text_bytes(batch.column(1))
-        for a, b in words.slices(data, bounds, 1 << 18):
+        for a, b in words.slices(data, bounds, LINE_SLICE):
             part = data[bounds[a] : bounds[b]]
             starts, ends, owner, number = find_lines(part, bounds[a : b + 1] - bounds[a])
             if not len(starts):
@@ -82,8 +84,12 @@ def line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _read_sets(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     data, bounds = words.text_bytes(texts)
-    found, begin = shingles(data, bounds[:-1], bounds[1:])
-    return [np.unique(s) for s in np.split(found, begin[1:])], words.segment_hashes(data, bounds[:-1], bounds[1:]).view(np.int64)
+    sets: list[np.ndarray] = []
+    for a, b in words.slices(data, bounds, LINE_SLICE):
+        part, inner = data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a]
+        found, begin = shingles(part, inner[:-1], inner[1:])
+        sets += [np.unique(s) for s in np.split(found, begin[1:])]
+    return sets, words.segment_hashes(data, bounds[:-1], bounds[1:]).view(np.int64)
 
 
 def remove_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -92,8 +98,10 @@ def remove_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
 
     Blank lines and texts without repeated lines stay as they are; null texts stay null.
     Rows without doc_id are returned unchanged and are not compared. Rows that repeat a
-    doc_id keep the same lines.
+    doc_id keep the same lines. Input columns named n_lines or n_removed come back as
+    n_lines_input and n_removed_input.
     """
+    docs = linking.set_aside(docs, "n_lines", "n_removed")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     lines = linking.stored(texts.mapInArrow(line_rows, "doc_id bigint, line int, place bigint, node bigint, keys array<bigint>"), "lines")
     groups = linking.components(linking.shared_keys(lines, "node", "keys"))

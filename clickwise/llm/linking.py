@@ -20,15 +20,15 @@ from pyspark.sql import functions as F
 
 from clickwise import session
 
-# Keys handled together by one task: about 100 MB of work arrays.
-KEYS_PER_TASK = 4_000_000
+# Keys handled together by one task: about 60 MB of work arrays.
+KEYS_PER_TASK = 1_000_000
 # Text bytes of one tile; larger groups are compared as pairs of such tiles.
 TILE_BYTES = 8 << 20
 BITMAP_WORDS = 32
 # Links handled by one task at least, once every core has a task.
 LINKS_PER_TASK = 500_000
-# Rows of a few numbers each that may be broadcast: some 50 MB.
-BROADCAST_ROWS = 500_000
+# Size of a table that may be sent to all tasks.
+BROADCAST_BYTES = 32 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -40,10 +40,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def table_bytes(df: DataFrame) -> int:
+    """About how much memory the rows of ``df`` take."""
+    size = F.lit(32)
+    for field in df.schema.fields:
+        kind = field.dataType.typeName()
+        many = F.size(field.name) * 16 if kind == "array" else F.octet_length(field.name) if kind == "string" else F.lit(8)
+        size = size + F.greatest(many, F.lit(8))
+    return df.agg(F.sum(size)).first()[0] or 0
+
+
 def join_known(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join texts to a table of facts about them. The facts are sent to all tasks where a
-    count shows that they are few; else both sides are shuffled."""
-    return left.join(F.broadcast(right) if right.count() <= BROADCAST_ROWS else right, on, how)
+    """Join texts to a table of facts about them. The facts are sent to all tasks where
+    their measured size allows it; else both sides are shuffled."""
+    return left.join(F.broadcast(right) if table_bytes(right) <= BROADCAST_BYTES else right, on, how)
+
+
+def set_aside(docs: DataFrame, *results: str) -> DataFrame:
+    """``docs`` with every column that is named like one of the ``results`` to come renamed
+    to <name>_input, so that neither is lost."""
+    return docs.withColumnsRenamed({c: f"{c}_input" for c in docs.columns if c.lower() in results})
+
+
+def original_columns(result: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns, also those that :func:`set_aside` renamed."""
+    aside = {c: f"{c}_input" for c in columns if f"{c}_input" in result.columns and f"{c}_input" not in columns}
+    return result.select(*(F.col(aside.get(c, c)).alias(c) for c in columns))
 
 
 def _longs(values: np.ndarray) -> np.ndarray:

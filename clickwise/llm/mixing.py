@@ -17,6 +17,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickwise.llm import linking
+
 LEVELS = ("domain", "lang", "source")
 MAX_EPOCHS = 4
 # Order ranges per leaf: only documents of the range in which a budget ends are ranked.
@@ -78,8 +80,10 @@ def mix(
     and ``epochs``, how many times the document is to be read (1 or more); documents
     that are not selected are absent. Null level values form a node of their own.
     Documents without words cost nothing and follow the same order. Rows that repeat a
-    doc_id stand at one place of the order and are taken or left together.
+    doc_id stand at one place of the order and are taken or left together. An input column
+    named epochs comes back as epochs_input.
     """
+    docs = linking.set_aside(docs, "epochs")
     names = [f"_level_{i}" for i in range(len(levels))]
     keyed = docs.withColumns(dict(zip(names, (c.cast("string") for c in levels.values()))))
     keyed = keyed.withColumn("_order", F.xxhash64(F.lit(seed), F.col("doc_id").cast("string")))

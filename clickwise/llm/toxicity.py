@@ -170,7 +170,9 @@ def nearest(index: Index, at: np.ndarray, weight: np.ndarray, k: int = NEIGHBOUR
 def score(docs: DataFrame, index: Index) -> DataFrame:
     """All columns of ``docs`` with ``toxicity`` (0 to 1) and ``evidence``, the ids of the
     nearest labelled examples. A text without telling stems (null and empty ones too)
-    gets the rate of toxic examples among such texts, and no evidence."""
+    gets the rate of toxic examples among such texts, and no evidence. Input columns of
+    these names come back as toxicity_input and evidence_input."""
+    docs = linking.set_aside(docs, "toxicity", "evidence")
 
     @F.arrow_udf("struct<toxicity:double,evidence:array<bigint>>")
     def vote(texts: pa.Array) -> pa.Array:

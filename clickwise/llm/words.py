@@ -56,7 +56,7 @@ class Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self._tables[0]) < n:
-            size = 1 << (n - 1).bit_length()
+            size = n if n > SLICE_BYTES else min(1 << (n - 1).bit_length(), SLICE_BYTES + 1)
             self._tables = tuple(powers(b, size) for b in self._bases)
         return self._tables[0][:n], self._tables[1][:n]
 
@@ -97,11 +97,27 @@ def slices(data: np.ndarray, bounds: np.ndarray, size: int = SLICE_BYTES) -> Ite
 def segment_hashes(
     data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False
 ) -> np.ndarray:
-    """A hash of each byte range; equal bytes give equal hashes."""
-    up, down = _BYTE_POWERS.upto(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_FOLDED_HASH if fold_case else _BYTE_HASH)[data] * up[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    """A hash of each byte range; equal bytes give equal hashes. ``starts`` and ``ends``
+    ascend. The work arrays cover SLICE_BYTES of the data at a time."""
+    up, down = _BYTE_POWERS.upto(min(len(data), SLICE_BYTES) + 1)
+    # Sums before each start and up to each end, and what turns their difference back to
+    # the first power. Positions of a block are those after its first byte.
+    before, until, turn = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.uint64), np.ones(len(starts), np.uint64)
+    total, high, low = np.uint64(0), np.uint64(1), np.uint64(1)
+    for block in range(0, len(data), SLICE_BYTES):
+        part = data[block : block + SLICE_BYTES]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum((_FOLDED_HASH if fold_case else _BYTE_HASH)[part] * up[: len(part)], out=sums[1:])
+        if block:
+            sums = sums * high + total
+        opened = slice(*np.searchsorted(starts, (block, block + len(part)), "right"))
+        closed = slice(*np.searchsorted(ends, (block, block + len(part)), "right"))
+        before[opened], turn[opened] = sums[starts[opened] - block], down[starts[opened] - block] * low
+        until[closed] = sums[ends[closed] - block]
+        total = sums[-1]
+        if block + len(part) < len(data):
+            high, low = (np.uint64(int(x) * int(y[-1]) % 2**64) for x, y in ((high, up), (low, down)))
+    return mix((until - before) * turn)
 
 
 def scan(data: np.ndarray, bounds: np.ndarray, fold_case: bool = False) -> Words:

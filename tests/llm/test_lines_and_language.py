@@ -3,8 +3,10 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from clickwise.llm import blocks, language_model, line_dedup
@@ -93,3 +95,15 @@ def test_longer_context_counts(documents):
 
 def test_no_documents(documents):
     assert language_model.score_documents(documents([])).count() == 0
+
+
+def test_large_tiles_take_little_memory():
+    rng = random.Random(4)
+    texts = pa.array([" ".join(rng.choices(["some", "made", "up", "words"], k=40)) for _ in range(45_000)])
+    tracemalloc.start()
+    try:
+        sets, nodes = line_dedup._read_sets(texts)
+        assert len(sets) == len(nodes) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 20 * texts.nbytes
+    finally:
+        tracemalloc.stop()

@@ -91,3 +91,15 @@ def test_pipeline_stages_take_odd_rows(spark, documents):
         for _, stage in corpus_pipeline.STAGES:
             out = stage(spark, docs_in, tables)
             assert out.columns[:5] == docs.columns and out.count() <= docs_in.count()
+
+
+def test_no_column_of_the_input_is_lost(spark, documents):
+    tables = f"{os.environ['TEST_DATA_DIR']}/odd"
+    own = {c: F.concat(F.lit("own "), F.lit(c)) for c in ("n_lines", "n_removed", "quality_score", "epochs", "toxicity")}
+    docs = documents([(1, "The first text has a line.\nAnd another one."), (2, "Another text.\nAnd another one."), (3, None)]).withColumns(own)
+    for name, stage in corpus_pipeline.STAGES:
+        out = stage(spark, docs, tables)
+        renamed = {"epochs": "epochs_input"} if "mixing" in name else {}
+        assert out.columns[: len(docs.columns)] == [renamed.get(c, c) for c in docs.columns]
+        for row in out.select([renamed.get(c, c) for c in own]).collect():
+            assert list(row) == [f"own {c}" for c in own]
