@@ -3,7 +3,9 @@
 Every stage is a function of (spark, docs, tables): ``docs`` has the columns of the
 documents table (doc_id, text, lang, source, n_chars), ``tables`` is the folder of the
 other tables. Each returns the same columns; the last one adds ``epochs``, how often a
-document is to be read. ``run`` writes every stage's result as Parquet in the shared
+document is to be read (an input column of that name becomes epochs_input).
+Documents with a null text count as empty ones: the classifier judges them, and the later
+stages leave them alone. ``run`` writes every stage's result as Parquet in the shared
 scratch folder and reads it back for the next.
 """
 
@@ -18,14 +20,15 @@ from clickwise.llm import decontamination, line_dedup, linking, mixing, ngram_jo
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality_model.learn_from_tables(docs, spark, tables)
-    return quality_model.score(docs, model).where(F.col("quality_score") >= quality_model.CUT_SCORE).select(*docs.columns)
+    scored = quality_model.score(docs, model)
+    return linking.original_columns(scored.where(F.col("quality_score") >= quality_model.CUT_SCORE), docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Take out lines that stand elsewhere already; a text of nothing else goes."""
     cut = line_dedup.remove_lines(docs)
     left = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines")))
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return linking.original_columns(left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
