@@ -193,10 +193,14 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
 
 
 def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    bits = np.zeros((len(sets), BITMAP_WORDS * 64), bool)
-    for row, values in zip(bits, sets):
-        row[(values >> np.uint64(40)) % np.uint64(BITMAP_WORDS * 64)] = True
-    return np.packbits(bits, axis=1).view(np.uint64)
+    packed = np.zeros((len(sets), BITMAP_WORDS), np.uint64)
+    for start in range(0, len(sets), 1024):
+        part = sets[start : start + 1024]
+        bits = np.zeros((len(part), BITMAP_WORDS * 64), bool)
+        for row, values in zip(bits, part):
+            row[(values >> np.uint64(40)) % np.uint64(BITMAP_WORDS * 64)] = True
+        packed[start : start + len(part)] = np.packbits(bits, axis=1).view(np.uint64)
+    return packed
 
 
 def links_in_tile(sets: list[np.ndarray], numerator: int, denominator: int) -> list[tuple[int, int]]:

@@ -8,6 +8,7 @@ vector operations whatever the number of texts. Words are known by 64-bit hashes
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,6 +20,19 @@ BLANKS = b" \t\n\v\f\r"
 # (8 bytes per text byte) stay small and in cache.
 SLICE_BYTES = 1 << 20
 
+
+def give_back_freed_memory() -> None:
+    """Have the C library return large freed arrays to the system at once. Python workers
+    live on between tasks, and by default each keeps the most it ever used."""
+    mallopt = getattr(ctypes.CDLL(None), "mallopt", None)
+    if mallopt:  # glibc only
+        trim_threshold, mmap_threshold = -1, -3
+        mallopt(mmap_threshold, 4 << 20)
+        mallopt(trim_threshold, 8 << 20)
+
+
+give_back_freed_memory()
+
 _RANDOM = np.random.default_rng(20_011)
 _BYTE_HASH = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = int(_RANDOM.integers(2**40, 2**62)) * 8 + 3
