@@ -19,6 +19,7 @@ size; only the number of buckets follows the number of rows.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Sequence
 
@@ -39,34 +40,49 @@ def order_bounds(df: DataFrame, order_col: str, buckets: int) -> list[float]:
     return sorted({float(q) for q in qs if q is not None})
 
 
-def with_order_buckets(
+def order_ranges(
     df: DataFrame,
     order_col: str,
     buckets: int | None = None,
     rows: int | None = None,
+    dense: bool = False,
     out: str = BUCKET,
-) -> DataFrame:
-    """Add ``out``: the index of the value range of ``order_col`` holding the row.
-
-    Buckets are contiguous in order, so bucket order is row order. The number of
-    buckets follows the session's sizing rule (``session.bucket_count``) from
-    ``rows`` (counted if not given).
+) -> tuple[DataFrame, Column]:
+    """Add ``out``: the index of the value range of ``order_col`` holding the row. Also
+    returns a condition that holds for the last row of each range but the last.
+
+    Ranges are contiguous in order, so range order is row order. Their number follows
+    the session's sizing rule (``session.bucket_count``) from ``rows`` (counted if not
+    given). ``dense`` says that the values are positions from 0 on, so that ranges are
+    plain arithmetic; otherwise they are cut at quantiles.
     """
     if buckets is None:
         rows = df.count() if rows is None else rows
         buckets = bucket_count(df.sparkSession, rows)
+    if dense:
+        width = max(1, -(-(rows or 0) // buckets))
+        position = F.col(order_col)
+        return df.withColumn(out, F.floor(position / width).cast("int")), F.pmod(position + 1, F.lit(width)) == 0
     bounds = order_bounds(df, order_col, buckets)
     tmp = f"{out}_value"
-    # The largest double keeps the list long enough for a table without rows.
-    splits = [float("-inf"), *bounds, sys.float_info.max, float("inf")]
+    # A bound is the largest value of its range. The largest double keeps the list long
+    # enough for a table without rows.
+    splits = [float("-inf"), *(math.nextafter(b, math.inf) for b in bounds), sys.float_info.max, float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
     staged = df.withColumn(tmp, F.col(order_col).cast("double"))
     bucket = F.coalesce(F.col(out).cast("int"), F.lit(-1))
-    return (
-        bucketizer.transform(staged)
-        .withColumn(out, bucket)
-        .drop(tmp)
-    )
+    return bucketizer.transform(staged).withColumn(out, bucket).drop(tmp), F.col(order_col).cast("double").isin(bounds)
+
+
+def with_order_buckets(
+    df: DataFrame,
+    order_col: str,
+    buckets: int | None = None,
+    rows: int | None = None,
+    out: str = BUCKET,
+) -> DataFrame:
+    """:func:`order_ranges` without the condition."""
+    return order_ranges(df, order_col, buckets, rows, out=out)[0]
 
 
 def _any_null(keys: Sequence[str]) -> Column:
@@ -216,6 +232,28 @@ def previous_value(
     return _neighbour_value(df, keys, order_by, value, out, "previous", null_keys, bucket)
 
 
+def previous_in_table(df: DataFrame, keys: Sequence[str], order_col: str, value: str, out: str,
+                      ends_range: Column, bucket: str = BUCKET) -> DataFrame:
+    """``value`` of the row before, whatever its group, within few ``keys`` such as rounds.
+
+    ``df`` and ``ends_range`` come from :func:`order_ranges`. The last row of each range is
+    also sent to the next one, where it goes before the first row, so the rows are
+    shuffled once and no range waits for another.
+    """
+    ahead = F.explode(F.when(ends_range, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+    sent = df.withColumn("_ahead", ahead).withColumn(bucket, F.col(bucket) + F.col("_ahead"))
+    order = Window.partitionBy(*keys, bucket).orderBy(order_col)
+    return sent.withColumn(out, F.lag(value).over(order)).where("_ahead = 0").drop("_ahead")
+
+
+def frequent_values(df: DataFrame, key: str, rows: int) -> list:
+    """Values of ``key`` that hold more rows than one task should order. There are fewer
+    of them than ordered pieces (``session.bucket_count``), however large the table."""
+    most = rows / bucket_count(df.sparkSession, rows)
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n"))
+    return [row[0] for row in counts.where(F.col("n") > most).select(key).collect()]
+
+
 def positions(
     df: DataFrame,
     order_col: str,

@@ -12,28 +12,30 @@ Counts are narrowed the way unsigned 8-, 16- and 32-bit columns narrow, wrapping
 on overflow, unless ``wrap=False``. Fractions are ``float``. A null key makes the
 features keyed on it null.
 
-The recipe is one lazy plan: group statistics attach through a single join of the
-rows (see ``operators.group_stats``); running counts and gaps run per (key,
-order-range) piece (see ``operators.sequence``), so no key, however hot, is
-ordered in one task.
+All keys but one begin with the ip, so the rows are shuffled by ip once and every group
+statistic, running count and gap is a window over them. Ips with more rows than one task
+should order are few; their rows take another way: group tables with partial aggregates
+(``operators.group_stats``), and sequences cut into order ranges (``operators.sequence``).
+A second shuffle by order range gives each row the gap of the row before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwise.functions.numeric import wrap_unsigned
+from clickwise.functions.numeric import nan_to_null, wrap_unsigned
 from clickwise.functions.time import day_of_month, epoch_seconds, hour_of_day
-from clickwise.operators.group_stats import GroupStat, add_group_stats
+from clickwise.operators.group_stats import GroupStat, add_group_stats, group_tables
 from clickwise.operators.sequence import (
     BUCKET,
+    frequent_values,
     next_value,
-    previous_value,
+    order_ranges,
+    previous_in_table,
     prior_aggregates,
-    with_order_buckets,
 )
 from clickwise.sources import tables
 
@@ -85,6 +87,63 @@ FEATURES = (
 )
 
 
+def _whole_ips(rows: DataFrame, prefix: list[str], order_col: str, label: str, leak_free: bool) -> DataFrame:
+    """The ip-keyed columns by windows over rows that are shuffled by ip once. Windows stand
+    in an order that lets a coarser key use the sorting of the finer one before it."""
+    ip = [*prefix, "ip"]
+    number = lambda c: nan_to_null(F.col(c)).cast("double")
+
+    def add(df: DataFrame, keys: tuple[str, ...], ordered: bool = False, **columns) -> DataFrame:
+        window = Window.partitionBy(*ip, *keys)
+        window = window.orderBy(order_col) if ordered else window
+        known = F.lit(True)
+        for k in ("ip", *keys):
+            known = known & F.col(k).isNotNull()
+        return df.withColumns({name: F.when(known, column(window)) for name, column in columns.items()})
+
+    count = lambda w: F.count(F.lit(1)).over(w)
+    distinct = lambda c: lambda w: F.size(F.collect_set(c).over(w)).cast("long")
+    variance = lambda c: lambda w: F.coalesce(F.var_samp(number(c)).over(w), F.lit(0.0))
+    mean = lambda c: lambda w: F.avg(number(c)).over(w)
+    earlier = lambda w: F.row_number().over(w) - 1
+
+    out = rows.repartition(*ip)
+    out = add(out, ("app", "os", "device"), True, _next_epoch=lambda w: F.lead("_epoch").over(w))
+    out = add(out, ("app", "os"), ip_app_os_count=count, ip_app_os_var=variance("hour"))
+    out = add(out, ("app",), X4=distinct("os"), ip_app_count=count)
+    out = add(out, (), X0=distinct("channel"), X3=distinct("app"), X5=distinct("device"))
+    out = add(out, ("device", "os"), True, X1=earlier)
+    out = add(out, ("device", "os"), X8=distinct("app"))
+    if leak_free:
+        before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+        out = add(out, ("app", "channel"), True, ip_app_channel_mean_attrib=lambda w: F.avg(number(label)).over(before(w)))
+    else:
+        out = add(out, ("app", "channel"), ip_app_channel_mean_attrib=mean(label))
+    out = add(out, ("app", "channel"), ip_app_channel_var_day=variance("day"), ip_app_channel_mean_hour=mean("hour"))
+    out = add(out, ("day", "hour"), ip_tcount=count)
+    out = add(out, ("day",), X2=lambda w: F.bit_count(F.bit_or(F.expr("shiftleft(1, hour)")).over(w)).cast("long"))
+    out = add(out, ("day", "channel"), ip_tchan_count=variance("hour"))
+    return add(out, (), True, X7=earlier)
+
+
+def _split_ips(rows: DataFrame, prefix: list[str], order_col: str, label: str, leak_free: bool) -> DataFrame:
+    """The same columns for ips of any size: groups are aggregated before they are shuffled,
+    sequences are cut into order ranges."""
+    stats = [s for s in GROUP_STATS if s.keys[0] == "ip" and s.name != "ip_app_channel_mean_attrib"]
+    channel = ("ip", "app", "channel")
+    if not leak_free:
+        stats.append(GroupStat("ip_app_channel_mean_attrib", "mean", channel, label))
+    out = add_group_stats(rows, [s.with_prefix(prefix) for s in stats])
+    for name, keys in RUNNING_COUNTS:
+        out = prior_aggregates(out, [*prefix, *keys], [order_col], [(name, "count", None)])
+    if leak_free:
+        sums = [("_label_sum", "sum", label), ("_label_n", "count_nonnull", label)]
+        out = prior_aggregates(out, [*prefix, *channel], [order_col], sums)
+        mean = F.when(F.col("_label_n") > 0, F.col("_label_sum") / F.col("_label_n"))
+        out = out.withColumn("ip_app_channel_mean_attrib", mean).drop("_label_sum", "_label_n")
+    return next_value(out, [*prefix, *SEQUENCE_KEYS], [order_col], "_epoch", "_next_epoch")
+
+
 def add_click_features(
     df: DataFrame,
     *,
@@ -96,6 +155,7 @@ def add_click_features(
     exact: bool = False,
     buckets: int | None = None,
     rows: int | None = None,
+    dense: bool = False,
 ) -> DataFrame:
     """Add the recipe's features to ``df`` (which needs the ids, ``click_time`` and
     ``order_col``; ``label_col`` may be absent, giving a null target mean).
@@ -103,61 +163,45 @@ def add_click_features(
     ``partition`` prefixes every key, so each partition value (a round) is
     featurized alone and no sequence crosses it. ``leak_free`` replaces the target
     mean with the mean label of earlier rows of the group only. ``exact`` keeps
-    counts unwrapped, gaps as whole seconds and fractions as double.
+    counts unwrapped, gaps as whole seconds and fractions as double. ``rows`` saves
+    counting ``df``; ``dense`` says that ``order_col`` holds positions from 0 on.
     """
     prefix = list(partition)
     if label_col not in df.columns:
         df = df.withColumn(label_col, F.lit(None).cast("int"))
+    rows = df.count() if rows is None else rows
     base = df.withColumns({
         "hour": hour_of_day("click_time"),
         "day": day_of_month("click_time"),
         "_epoch": epoch_seconds("click_time"),
     })
-    staged = with_order_buckets(base, order_col, buckets, rows=rows)
-    stats = [s.with_prefix(prefix) for s in GROUP_STATS]
-    if label_col != "is_attributed" or leak_free:
-        stats = [s for s in stats if s.name != "ip_app_channel_mean_attrib"]
-        if not leak_free:
-            stats.append(GroupStat(
-                "ip_app_channel_mean_attrib", "mean", (*prefix, "ip", "app", "channel"), label_col
-            ))
-    out = add_group_stats(staged, stats)
-
-    for name, keys in RUNNING_COUNTS:
-        out = prior_aggregates(out, [*prefix, *keys], [order_col], [(name, "count", None)])
-    if leak_free:
-        out = prior_aggregates(
-            out,
-            [*prefix, "ip", "app", "channel"],
-            [order_col],
-            [("_prior_label_sum", "sum", label_col), ("_prior_label_n", "count_nonnull", label_col)],
-        )
-        out = out.withColumn(
-            "ip_app_channel_mean_attrib",
-            F.when(F.col("_prior_label_n") > 0,
-                   F.col("_prior_label_sum") / F.col("_prior_label_n")),
-        ).drop("_prior_label_sum", "_prior_label_n")
-
-    seq_keys = [*prefix, *SEQUENCE_KEYS]
-    out = next_value(out, seq_keys, [order_col], "_epoch", "_next_epoch")
+    staged, ends_range = order_ranges(base, order_col, buckets, rows, dense)
+    frequent = frequent_values(df, "ip", rows)
+    is_frequent = F.coalesce(F.col("ip").isin(frequent), F.lit(False))
+    out = _whole_ips(staged.where(~is_frequent) if frequent else staged, prefix, order_col, label_col, leak_free)
+    if frequent:
+        out = out.unionByName(_split_ips(staged.where(is_frequent), prefix, order_col, label_col, leak_free))
+    # Apps are 16-bit numbers, which bounds this table.
+    channels = group_tables(base, [s.with_prefix(prefix) for s in GROUP_STATS if s.name == "X6"])
+    for keys, table in channels.items():
+        out = out.join(F.broadcast(table), list(keys), "left")
+
+    known = F.lit(True)
+    for k in SEQUENCE_KEYS:
+        known = known & F.col(k).isNotNull()
     gap = F.coalesce(F.col("_next_epoch"), F.lit(NEXT_CLICK_SENTINEL).cast("long")) - F.col("_epoch")
-    null_key = F.lit(False)
-    for k in seq_keys:
-        null_key = null_key | F.col(k).isNull()
-    gap = F.when(null_key, F.lit(None)).otherwise(gap)
-    out = out.withColumn("nextClick", gap if exact else gap.cast("float"))
-    out = previous_value(out, prefix, [order_col], "nextClick", "_prev_gap", null_keys=[])
-    shift = F.coalesce(F.col("_prev_gap"), F.lit(0))
-    out = out.withColumn("nextClick_shift", shift if exact else shift.cast("float"))
-
-    typed = {"hour": F.col("hour").cast("int"), "day": F.col("day").cast("int")}
+    gap = F.when(known, gap)
+    typed = {"hour": F.col("hour").cast("int"), "day": F.col("day").cast("int"),
+             "nextClick": gap if exact else gap.cast("float")}
     for name, bits in COUNT_BITS.items():
         c = F.col(name).cast("long")
         typed[name] = wrap_unsigned(c, bits) if wrap and not exact else c
     for name in FRACTIONS:
         c = F.col(name).cast("double")
         typed[name] = c if exact else c.cast("float")
-    return out.withColumns(typed).drop("_epoch", "_next_epoch", "_prev_gap", BUCKET)
+    out = out.withColumns(typed).drop("_epoch", "_next_epoch")
+    out = previous_in_table(out, prefix, order_col, "nextClick", "nextClick_shift", ends_range)
+    return out.withColumn("nextClick_shift", F.coalesce("nextClick_shift", F.lit(0).cast("long" if exact else "float"))).drop(BUCKET)
 
 
 def _features_of(df: DataFrame, **kw) -> DataFrame:

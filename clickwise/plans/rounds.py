@@ -14,8 +14,7 @@ Within a round rows are ordered chunk, holdout, test (each by row_id or click_id
 features. The first c-v chunk rows are ``train``, the other chunk rows ``val``,
 holdout and test rows ``test``; only labelled chunk rows reach train or val.
 
-Features are computed for all three rounds in one plan: ``round`` prefixes every
-group and sequence key, so rounds never mix.
+``round`` prefixes every group and sequence key, so rounds never mix.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 
 from clickwise.operators.sequence import positions
 from clickwise.plans.features import FEATURES, add_click_features
+from clickwise.session import scratch_path
 from clickwise.sources import tables
 
 ROUNDS = (1, 2, 3)
@@ -175,6 +175,36 @@ def split_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("round", "seq", "source", "row_id", "click_id", "split")
 
 
+def round_rows(train: DataFrame, test: DataFrame) -> tuple[DataFrame, int]:
+    """Every round's rows with ``seq`` and ``split``, and their number per round. Ranking the
+    clicks takes several passes, so the rows are written to the shared scratch space once
+    and each round is read from there."""
+    sizes = RoundSizes(train.count())
+    rows = with_split(union_round_inputs(train, test, sizes), sizes)
+    path = scratch_path(train.sparkSession, "round-rows")
+    rows.write.partitionBy("round").parquet(path)
+    stored = train.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return stored, sizes.chunk + sizes.holdout_rows + test.count()
+
+
+def round_features(rows: DataFrame, n_rows: int, *, leak_free_train_labels: bool = False,
+                   exact: bool = False) -> DataFrame:
+    """The recipe's features of ``rows`` (from :func:`round_rows`, ``n_rows`` of them),
+    each round alone.
+
+    With ``leak_free_train_labels`` the target mean averages only the train-split
+    labels of earlier rows of the round, so no val or test label and no row's own
+    label reaches a feature.
+    """
+    label = "is_attributed"
+    if leak_free_train_labels:
+        label = "_train_label"
+        rows = rows.withColumn(label, F.when(F.col("split") == "train", F.col("is_attributed")))
+    feats = add_click_features(rows, order_col="seq", partition=["round"], label_col=label,
+                               leak_free=leak_free_train_labels, exact=exact, rows=n_rows, dense=True)
+    return feats.select(*OUTPUT_COLUMNS, "seq")
+
+
 def featurized_rounds(
     train: DataFrame,
     test: DataFrame,
@@ -183,28 +213,12 @@ def featurized_rounds(
     exact: bool = False,
     rounds: tuple[int, ...] = ROUNDS,
 ) -> DataFrame:
-    """Every round's rows with split and the recipe's features, computed per round.
-
-    With ``leak_free_train_labels`` the target mean averages only the train-split
-    labels of earlier rows of the round, so no val or test label and no row's own
-    label reaches a feature.
-    """
-    sizes = RoundSizes(train.count())
-    rows = with_split(union_round_inputs(train, test, sizes), sizes)
-    n_rows = len(rounds) * (sizes.chunk + sizes.holdout_rows + test.count())
+    """Every round's rows with split and the recipe's features, computed per round."""
+    rows, per_round = round_rows(train, test)
     if tuple(rounds) != ROUNDS:
         rows = rows.where(F.col("round").isin(*rounds))
-    if leak_free_train_labels:
-        rows = rows.withColumn(
-            "_train_label", F.when(F.col("split") == "train", F.col("is_attributed"))
-        )
-        feats = add_click_features(rows, order_col="seq", partition=["round"],
-                                   label_col="_train_label", leak_free=True, exact=exact,
-                                   rows=n_rows)
-    else:
-        feats = add_click_features(rows, order_col="seq", partition=["round"], exact=exact,
-                                   rows=n_rows)
-    return feats.select(*OUTPUT_COLUMNS, "seq")
+    return round_features(rows, per_round * len(rounds), exact=exact,
+                          leak_free_train_labels=leak_free_train_labels)
 
 
 def build_rounds_frame(spark: SparkSession, tables_dir: str,
@@ -307,29 +321,26 @@ def resume_build_rounds_job(spark: SparkSession, tables_dir: str, output_dir: st
     from clickwise.sources.outputs import committed_parts
 
     done = set(committed_parts(spark, output_dir, _part_cols()))
-    train = tables.click_train(spark, tables_dir)
-    test = tables.click_test(spark, tables_dir)
-    for r in ROUNDS:
-        missing = [s for s in SPLITS if (r, s) not in done]
-        if missing:
-            todo = featurized_rounds(train, test, rounds=(r,),
-                                     leak_free_train_labels=leak_free_train_labels)
-            write_rounds(todo.select(*OUTPUT_COLUMNS).where(F.col("split").isin(missing)),
-                         output_dir, [(r, s) for s in missing])
+    missing = {r: [s for s in SPLITS if (r, s) not in done] for r in ROUNDS}
+    if any(missing.values()):
+        rows, per_round = round_rows(tables.click_train(spark, tables_dir),
+                                     tables.click_test(spark, tables_dir))
+    for r, splits in missing.items():
+        if splits:
+            todo = round_features(rows.where(F.col("round") == r), per_round,
+                                  leak_free_train_labels=leak_free_train_labels)
+            write_rounds(todo.select(*OUTPUT_COLUMNS).where(F.col("split").isin(splits)),
+                         output_dir, [(r, s) for s in splits])
     return read_rounds(spark, output_dir, output_schema())
 
 
 def build_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`build_rounds_job` into a fresh folder of the shared scratch space."""
-    from clickwise.session import scratch_path
-
     return build_rounds_job(spark, tables_dir, scratch_path(spark, "build_rounds"))
 
 
 def build_rounds_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`resume_build_rounds_job` into a fresh folder of the shared scratch space."""
-    from clickwise.session import scratch_path
-
     return resume_build_rounds_job(spark, tables_dir, scratch_path(spark, "build_rounds_resume"))
 
 

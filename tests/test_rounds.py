@@ -62,13 +62,12 @@ def test_resume_after_stop_keeps_finished_and_ignores_aborted(spark, sf001, scra
 
 
 def test_stop_after_first_round_keeps_its_files(spark, sf001, scratch_dir, monkeypatch):
-    def small_rounds(train, test, rounds, leak_free_train_labels=False):
-        # Made up for the test: one empty row per output.
-        base = spark.createDataFrame([(r, s) for r in rounds for s in R.SPLITS], "round int, split string")
-        return base.select(*[F.col(f.name) if f.name in base.columns else F.lit(None).cast(f.dataType).alias(f.name)
+    def no_features(rows, n_rows, leak_free_train_labels=False):
+        # Made up for the test: rows without features.
+        return rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
                              for f in R.output_schema()])
 
-    monkeypatch.setattr(R, "featurized_rounds", small_rounds)
+    monkeypatch.setattr(R, "round_features", no_features)
     out = scratch_dir + "/stopped"
     write = R.write_rounds
 
