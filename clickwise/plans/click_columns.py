@@ -103,6 +103,14 @@ def next_event_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select("row_id", (F.col("_next") - F.col("_t")).alias("gap_seconds"))
 
 
+def next_click_gap_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds to the next click in file order with the same ip, app, device, os and
+    channel: repeats of one ad by one user."""
+    df = tables.click_train(spark, tables_dir).withColumn("_t", epoch_seconds("click_time"))
+    df = next_value(with_order_buckets(df, "row_id"), [*SEQUENCE_KEYS, "channel"], ["row_id"], "_t", "_next")
+    return df.select("row_id", (F.col("_next") - F.col("_t")).alias("gap_seconds"))
+
+
 def next_event_gap_time_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds to the same key's next click in time order (ties by row_id), so late
     rows take their true place; never negative, null for the last click."""
@@ -286,6 +294,10 @@ NEXT_EVENT_GAP_SQL = f"""SELECT row_id, CASE WHEN os IS NULL THEN NULL ELSE
   lead(ep) OVER (PARTITION BY ip, app, device, os ORDER BY row_id) - ep END AS gap_seconds
 FROM {_BASE}"""
 
+NEXT_CLICK_GAP_BY_CHANNEL_SQL = f"""SELECT row_id, CASE WHEN os IS NULL OR channel IS NULL THEN NULL ELSE
+  lead(ep) OVER (PARTITION BY ip, app, device, os, channel ORDER BY row_id) - ep END AS gap_seconds
+FROM {_BASE}"""
+
 NEXT_EVENT_GAP_TIME_ORDERED_SQL = f"""SELECT row_id, CASE WHEN os IS NULL THEN NULL ELSE
   lead(ep) OVER (PARTITION BY ip, app, device, os ORDER BY click_time, row_id) - ep END AS gap_seconds
 FROM {_BASE}"""

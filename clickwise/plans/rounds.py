@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from clickwise.operators.sequence import positions
 from clickwise.plans.features import FEATURES, add_click_features
 from clickwise.session import scratch_path
-from clickwise.sources import tables
+from clickwise.sources import csv_files, raw_csv, tables
 
 ROUNDS = (1, 2, 3)
 SPLITS = ("train", "val", "test")
@@ -118,9 +118,11 @@ def holdout_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def union_round_inputs(train: DataFrame, test: DataFrame, sizes: RoundSizes | None = None) -> DataFrame:
+def union_round_inputs(train: DataFrame, test: DataFrame, sizes: RoundSizes | None = None,
+                       test_order: str = "click_id") -> DataFrame:
     """All rounds' rows: chunk, holdout and test, matched by column name, with
-    ``round``, ``source`` and the in-round sequence number ``seq``."""
+    ``round``, ``source`` and the in-round sequence number ``seq``. Test clicks stand in
+    the order of ``test_order``, a unique column."""
     sizes = sizes or RoundSizes(train.count())
     ranked = _ranked_train(train)
     c = sizes.chunk
@@ -134,7 +136,7 @@ def union_round_inputs(train: DataFrame, test: DataFrame, sizes: RoundSizes | No
         "seq": F.col("position") - max(0, sizes.holdout_start) + c,
         "round": rounds,
     })
-    test_ranked = positions(test, "click_id", out="_test_pos").withColumns({
+    test_ranked = positions(test, test_order, out="_test_pos").withColumns({
         "source": F.lit("test"),
         "seq": F.col("_test_pos") + c + sizes.holdout_rows,
         "round": rounds,
@@ -175,12 +177,12 @@ def split_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("round", "seq", "source", "row_id", "click_id", "split")
 
 
-def round_rows(train: DataFrame, test: DataFrame) -> tuple[DataFrame, int]:
+def round_rows(train: DataFrame, test: DataFrame, test_order: str = "click_id") -> tuple[DataFrame, int]:
     """Every round's rows with ``seq`` and ``split``, and their number per round. Ranking the
     clicks takes several passes, so the rows are written to the shared scratch space once
     and each round is read from there."""
     sizes = RoundSizes(train.count())
-    rows = with_split(union_round_inputs(train, test, sizes), sizes)
+    rows = with_split(union_round_inputs(train, test, sizes, test_order), sizes)
     path = scratch_path(train.sparkSession, "round-rows")
     rows.write.partitionBy("round").parquet(path)
     stored = train.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
@@ -344,6 +346,27 @@ def build_rounds_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resume_build_rounds_job(spark, tables_dir, scratch_path(spark, "build_rounds_resume"))
 
 
+def rounds_from_csv_job(spark: SparkSession, train_files: str, test_files: str, output_dir: str) -> DataFrame:
+    """The whole build from headed CSV files (folders of labelled and of test clicks).
+
+    Below ``output_dir`` it writes the typed clicks with their ``row_id`` (the rank among all
+    valid lines by file name and line), the typed test clicks, the quarantined lines of both,
+    and ``rounds``, one output per round and split. Returns the rounds with ``seq``. How the
+    lines are spread over files does not matter as long as their order stays.
+    """
+    lines = csv_files.read_lines(spark, train_files)
+    good, bad = raw_csv.parse_click_lines(lines, prefix=None)
+    clicks, _ = raw_csv.write_parsed(good.withColumnRenamed("position", "row_id"), bad, output_dir, "clicks")
+    lines = csv_files.read_lines(spark, test_files)
+    good, bad = raw_csv.parse_test_lines(lines, prefix=None)
+    tests, _ = raw_csv.write_parsed(raw_csv.with_global_position(good, rows=lines.count()), bad, output_dir, "test_clicks")
+    rows, per_round = round_rows(spark.read.parquet(clicks), spark.read.parquet(tests), test_order="position")
+    features = round_features(rows, per_round * len(ROUNDS)).select("round", "seq", *OUTPUT_COLUMNS[1:])
+    out = f"{output_dir.rstrip('/')}/rounds"
+    write_rounds(features, out, [(r, s) for r in ROUNDS for s in SPLITS])
+    return read_rounds(spark, out, features.schema)
+
+
 # Plain-SQL statements (DuckDB) of the round jobs, over views click_train and click_test; the tests check the jobs against them.
 _ROUND_ROWS = """
   SELECT round, source, seq, row_id, click_id, ip, app, device, os, channel, click_time, is_attributed,

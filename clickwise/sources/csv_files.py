@@ -3,15 +3,18 @@
 ``read_csv_typed`` reads every column as text, keeps the declared columns by
 header name (whatever their order; extra columns are ignored) and casts them:
 integer columns go through double so labels written ``1.0`` read as 1, and values
-that do not parse become null. ``read_csv_inferred`` lets Spark infer the types.
+that do not parse become null. ``read_csv_inferred`` lets Spark infer the types. ``read_lines``
+gives the raw lines with their numbers, for the parser in ``raw_csv``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickwise.session import stored
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
@@ -53,3 +56,22 @@ def write_csv(df: DataFrame, path: str) -> str:
     """Headed CSV files without an index column; never replaces an existing folder."""
     df.write.mode("errorifexists").option("header", True).csv(path)
     return path
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the text files below ``path`` as it stands: ``file_name`` (the full
+    path), ``line_no`` from 1 and ``line``.
+
+    Large files are read in splits by many tasks. Lines are first numbered within their
+    split; the sizes of the splits before it, one row per split, give the rest.
+    """
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    split = ["file_name", "_start"]
+    rows = stored(text.select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")), "csv-lines")
+    before = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(*split).agg(F.count("*").alias("_n"), F.min("_id").alias("_first")).select(
+        *split, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_earlier"))
+    number = F.col("_earlier") + F.col("_id") - F.col("_first") + 1
+    return rows.join(sizes, split).select("file_name", number.alias("line_no"), "line")

@@ -18,6 +18,7 @@ CASES = [
     (C.leak_free_target_mean, C.LEAK_FREE_TARGET_MEAN_SQL, ["row_id"]),
     (C.group_running_count, C.GROUP_RUNNING_COUNT_SQL, ["row_id"]),
     (C.next_event_gap, C.NEXT_EVENT_GAP_SQL, ["row_id"]),
+    (C.next_click_gap_by_channel, C.NEXT_CLICK_GAP_BY_CHANNEL_SQL, ["row_id"]),
     (C.next_event_gap_time_ordered, C.NEXT_EVENT_GAP_TIME_ORDERED_SQL, ["row_id"]),
     (C.previous_row_value, C.PREVIOUS_ROW_VALUE_SQL, ["row_id"]),
     (C.hash_bucket, C.HASH_BUCKET_SQL, ["row_id"]),

@@ -26,13 +26,25 @@ def test_recipe_on_odd_rows(spark, odd_dir):
                         ["row_id"])
 
 
-def test_recipe_single_piece_path_matches_sql(spark, sf001):
-    # With pieces larger than the table, every operator takes its whole-group path.
+@pytest.mark.parametrize("job,sql", [(FP.click_features, FP.CLICK_FEATURES_SQL),
+                                     (FP.click_features_leak_free, FP.CLICK_FEATURES_LEAK_FREE_SQL)])
+def test_frequent_ips_match_sql(spark, sf001, job, sql):
+    # Small pieces make many ips too frequent for one task.
     key = "spark.clickwise.rowsPerBucket"
     old = spark.conf.get(key)
-    spark.conf.set(key, "100000000")
+    spark.conf.set(key, "100")
     try:
-        got = FP.click_features(spark, sf001)
-        assert_frames_match(got, duck_frame(sf001, FP.CLICK_FEATURES_SQL), ["row_id"])
+        assert_frames_match(job(spark, sf001), duck_frame(sf001, sql), ["row_id"])
     finally:
         spark.conf.set(key, old)
+
+
+def test_rows_are_shuffled_twice(spark, sf001):
+    """Once by ip and once by order range; the third shuffle is that of the apps' table."""
+    adaptive = "spark.sql.adaptive.enabled"
+    spark.conf.set(adaptive, "false")
+    try:
+        plan = FP.click_features(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(adaptive, "true")
+    assert plan.count("Exchange hashpartitioning") == 3 and plan.count("FileScan") == 2, plan
