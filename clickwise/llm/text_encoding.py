@@ -31,6 +31,8 @@ BLANKS = "\t\n\v\f\r \x85\xa0  -     　"
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # Distinct words whose tokens a task keeps at hand: some 30 MB.
 KNOWN_WORDS = 500_000
+# Tokens that are decoded together (one text may have more).
+TOKENS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -199,15 +201,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
+def token_bounds(ids: pa.Array) -> np.ndarray:
+    """Number of tokens before each list, and in all."""
+    return np.append(0, np.cumsum(np.nan_to_num(ids.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)))
+
+
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """All columns of ``encoded`` and ``text``, spelled by the arcs of its ``ids``. Bytes that
     are no UTF-8 become the replacement character; null ids give a null text."""
 
-    @F.arrow_udf("string")
-    def spell(ids: pa.Array) -> pa.Array:
-        count = np.nan_to_num(ids.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+    def spell_some(ids: pa.Array) -> pa.Array:
         letters, ends = vocabulary.automaton.decode(ids.flatten().to_numpy(zero_copy_only=False))
-        at = np.append(0, ends)[np.append(0, np.cumsum(count))]
+        at = np.append(0, ends)[token_bounds(ids)]
         try:
             texts = pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(at), pa.py_buffer(letters))
             texts.validate(full=True)
@@ -215,6 +220,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             texts = pa.array([letters[a:b].tobytes().decode(errors="replace") for a, b in zip(at, at[1:])], pa.large_string())
         return pa.compute.if_else(ids.is_null(), None, texts).cast(pa.string())
 
+    @F.arrow_udf("string")
+    def spell(ids: pa.Array) -> pa.Array:
+        parts = [spell_some(ids.slice(a, b - a)) for a, b in words.slices(None, token_bounds(ids), TOKENS_AT_ONCE)]
+        return pa.concat_arrays([pa.array([], pa.string()), *parts])
+
     return encoded.withColumn("text", spell("ids"))
 
 

@@ -99,7 +99,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0] : at[-1]], at - at[0]
 
 
-def slices(data: np.ndarray, bounds: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+def slices(data: np.ndarray | None, bounds: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of whole texts of about ``size`` bytes each (one text may be longer)."""
     start, n = 0, len(bounds) - 1
     while start < n:
