@@ -56,13 +56,8 @@ def shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     return words.segment_hashes(data, letters[at], letters[until]), begin
 
 
-def places(nodes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """One number for a line and its position within the text."""
-    return words.mix(nodes + words.mix(numbers.astype(np.uint64)))
-
-
 def line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, line, place, node and band keys of every line."""
+    """doc_id, text_id, line, node and band keys of every line."""
     for batch in batches:
         data, bounds = words.text_bytes(batch.column(1))
         for a, b in words.slices(data, bounds, LINE_SLICE):
@@ -76,9 +71,10 @@ def line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = np.zeros((BANDS, len(starts)), np.uint64)
             for k, turn in enumerate(_TURNS):
                 keys[k // ROWS] = words.mix(keys[k // ROWS] + np.minimum.reduceat(low * turn, begin) + np.uint64(k + 1))
+            at = pa.array(owner + a)
             yield pa.record_batch(
-                [batch.column(0).take(pa.array(owner + a)), pa.array(number.astype(np.int32)), pa.array(places(nodes, number).view(np.int64)), pa.array(nodes.view(np.int64)), linking.long_lists(keys.T.ravel(), np.full(len(starts), BANDS))],
-                ["doc_id", "line", "place", "node", "keys"],
+                [batch.column(0).take(at), batch.column(2).take(at), pa.array(number.astype(np.int32)), pa.array(nodes.view(np.int64)), linking.long_lists(keys.T.ravel(), np.full(len(starts), BANDS))],
+                ["doc_id", "text_id", "line", "node", "keys"],
             )
 
 
@@ -102,8 +98,9 @@ def remove_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     n_lines_input and n_removed_input.
     """
     docs = linking.set_aside(docs, "n_lines", "n_removed")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    lines = linking.stored(texts.mapInArrow(line_rows, "doc_id bigint, line int, place bigint, node bigint, keys array<bigint>"), "lines")
+    text = F.col("text").cast("string")
+    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_id")).where("doc_id is not null")
+    lines = linking.stored(texts.mapInArrow(line_rows, "doc_id bigint, text_id bigint, line int, node bigint, keys array<bigint>"), "lines")
     groups = linking.components(linking.shared_keys(lines, "node", "keys"))
     chosen = lines.join(groups, "node").groupBy("node").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.first("component").alias("tile"))
     wanted = chosen.groupBy("at.doc_id").agg(F.collect_list(F.struct("at.line", "tile")).alias("wanted"))
@@ -114,29 +111,18 @@ def remove_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     named = lines.drop("keys").join(linked, "node", "left").withColumn("linked", F.coalesce("linked", "node"))
     first = named.groupBy("linked").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
     gone = named.join(first, "linked").where(F.struct("doc_id", "line") != F.col("first"))
-    per_text = gone.groupBy("doc_id").agg(F.collect_set("place").alias("_gone")).checkpoint()
-
-    @F.arrow_udf("struct<text:string,n_lines:bigint,n_removed:bigint>")
-    def cut(texts: pa.Array, gone: pa.Array) -> pa.Array:
-        data, bounds = words.text_bytes(texts)
-        kept, counts, removed = [], np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
-        for a, b in words.slices(data, bounds):
-            part = data[bounds[a] : bounds[b]]
-            starts, ends, owner, number = find_lines(part, bounds[a : b + 1] - bounds[a])
-            place = places(words.segment_hashes(part, starts, ends), number).view(np.int64)
-            cuts = np.searchsorted(owner, np.arange(b - a + 1))
-            counts[a:b] = np.diff(cuts)
-            for k, (text, out) in enumerate(zip(texts.slice(a, b - a).to_pylist(), gone.slice(a, b - a).to_pylist())):
-                if out:
-                    own = slice(cuts[k], cuts[k + 1])
-                    drop = set(number[own][np.isin(place[own], out)].tolist())
-                    removed[a + k] = len(drop)
-                    text = "\n".join(x for i, x in enumerate(text.split("\n")) if i not in drop)
-                kept.append(text)
-        return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(counts), pa.array(removed)], ["text", "n_lines", "n_removed"])
-
-    joined = linking.join_known(docs, per_text, "doc_id", "left").withColumn("_cut", cut(F.col("text").cast("string"), F.col("_gone")))
-    return joined.select(*(F.col("_cut.text") if c == "text" else F.col(c) for c in docs.columns), "_cut.n_lines", "_cut.n_removed")
+    # A doc_id may be repeated with another text, whose lines have other numbers.
+    per_text = gone.groupBy("doc_id", F.col("text_id").alias("_text_id")).agg(F.collect_set("line").alias("_gone")).checkpoint()
+    joined = linking.join_known(docs.withColumn("_text_id", F.xxhash64(text)), per_text, ["doc_id", "_text_id"], "left")
+    joined = joined.withColumn("_lines", F.split(text, "\n"))
+    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
+    cut = F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n")
+    filled = F.size(F.filter("_lines", lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
+    return joined.select(
+        *(F.when(F.col("_gone").isNull(), text).otherwise(cut).alias(c) if c == "text" else F.col(c) for c in docs.columns),
+        F.when(text.isNull(), 0).otherwise(filled).cast("long").alias("n_lines"),
+        F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).cast("long").alias("n_removed"),
+    )
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:

@@ -50,7 +50,7 @@ def table_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(size)).first()[0] or 0
 
 
-def join_known(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def join_known(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join texts to a table of facts about them. The facts are sent to all tasks where
     their measured size allows it; else both sides are shuffled."""
     return left.join(F.broadcast(right) if table_bytes(right) <= BROADCAST_BYTES else right, on, how)
