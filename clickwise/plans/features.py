@@ -37,6 +37,8 @@ from clickwise.operators.sequence import (
     previous_in_table,
     prior_aggregates,
 )
+from clickwise.operators.stored_stats import merge_stats, partial_stats, with_stored_stats
+from clickwise.session import stored
 from clickwise.sources import tables
 
 # Value assumed for "the next click" when a key has no later click, in epoch seconds.
@@ -144,6 +146,24 @@ def _split_ips(rows: DataFrame, prefix: list[str], order_col: str, label: str, l
     return next_value(out, [*prefix, *SEQUENCE_KEYS], [order_col], "_epoch", "_next_epoch")
 
 
+def _typed(df: DataFrame, wrap: bool, exact: bool) -> DataFrame:
+    """Gaps from ``_epoch`` and ``_next_epoch``, and all features in their final types."""
+    known = F.lit(True)
+    for k in SEQUENCE_KEYS:
+        known = known & F.col(k).isNotNull()
+    gap = F.coalesce(F.col("_next_epoch"), F.lit(NEXT_CLICK_SENTINEL).cast("long")) - F.col("_epoch")
+    gap = F.when(known, gap)
+    typed = {"hour": F.col("hour").cast("int"), "day": F.col("day").cast("int"),
+             "nextClick": gap if exact else gap.cast("float")}
+    for name, bits in COUNT_BITS.items():
+        c = F.col(name).cast("long")
+        typed[name] = wrap_unsigned(c, bits) if wrap and not exact else c
+    for name in FRACTIONS:
+        c = F.col(name).cast("double")
+        typed[name] = c if exact else c.cast("float")
+    return df.withColumns(typed).drop("_epoch", "_next_epoch")
+
+
 def add_click_features(
     df: DataFrame,
     *,
@@ -170,11 +190,7 @@ def add_click_features(
     if label_col not in df.columns:
         df = df.withColumn(label_col, F.lit(None).cast("int"))
     rows = df.count() if rows is None else rows
-    base = df.withColumns({
-        "hour": hour_of_day("click_time"),
-        "day": day_of_month("click_time"),
-        "_epoch": epoch_seconds("click_time"),
-    })
+    base = _with_time_parts(df)
     staged, ends_range = order_ranges(base, order_col, buckets, rows, dense)
     frequent = frequent_values(df, "ip", rows)
     is_frequent = F.coalesce(F.col("ip").isin(frequent), F.lit(False))
@@ -186,24 +202,71 @@ def add_click_features(
     for keys, table in channels.items():
         out = out.join(F.broadcast(table), list(keys), "left")
 
-    known = F.lit(True)
-    for k in SEQUENCE_KEYS:
-        known = known & F.col(k).isNotNull()
-    gap = F.coalesce(F.col("_next_epoch"), F.lit(NEXT_CLICK_SENTINEL).cast("long")) - F.col("_epoch")
-    gap = F.when(known, gap)
-    typed = {"hour": F.col("hour").cast("int"), "day": F.col("day").cast("int"),
-             "nextClick": gap if exact else gap.cast("float")}
-    for name, bits in COUNT_BITS.items():
-        c = F.col(name).cast("long")
-        typed[name] = wrap_unsigned(c, bits) if wrap and not exact else c
-    for name in FRACTIONS:
-        c = F.col(name).cast("double")
-        typed[name] = c if exact else c.cast("float")
-    out = out.withColumns(typed).drop("_epoch", "_next_epoch")
+    out = _typed(out, wrap, exact)
     out = previous_in_table(out, prefix, order_col, "nextClick", "nextClick_shift", ends_range)
     return out.withColumn("nextClick_shift", F.coalesce("nextClick_shift", F.lit(0).cast("long" if exact else "float"))).drop(BUCKET)
 
 
+# What is kept of earlier clicks, so that arriving ones get their features from it.
+KEPT_STATS = (*GROUP_STATS, *(GroupStat(name, "count", keys) for name, keys in RUNNING_COUNTS))
+
+
+def _with_time_parts(clicks: DataFrame) -> DataFrame:
+    return clicks.withColumns({
+        "hour": hour_of_day("click_time"),
+        "day": day_of_month("click_time"),
+        "_epoch": epoch_seconds("click_time"),
+    })
+
+
+def keep_clicks(clicks: DataFrame, kept: DataFrame | None = None, partition: Sequence[str] = ()) -> DataFrame:
+    """The partial statistics (``KEPT_STATS``) of ``clicks`` and of all clicks behind ``kept``.
+    Clicks have their ``hour`` and ``day`` or a ``click_time``, and ``is_attributed`` if known."""
+    stats = [s.with_prefix(partition) for s in KEPT_STATS]
+    if "is_attributed" not in clicks.columns:
+        clicks = clicks.withColumn("is_attributed", F.lit(None).cast("int"))
+    added = partial_stats(clicks if "hour" in clicks.columns else _with_time_parts(clicks), stats)
+    return added if kept is None else merge_stats(kept, added, stats)
+
+
+def add_arriving_features(clicks: DataFrame, kept: DataFrame, *, order_col: str, partition: Sequence[str] = ()) -> DataFrame:
+    """The recipe's features of newly arrived ``clicks``.
+
+    ``kept`` (from :func:`keep_clicks`) covers all earlier clicks and the arrived ones, as
+    if all stood in one table with the arrived ones at its end. Next clicks are looked for
+    among the arrived ones only; the first of these has no previous row, so its
+    ``nextClick_shift`` is 0.
+    """
+    prefix = list(partition)
+    rows = _with_time_parts(clicks)
+    out = with_stored_stats(rows, kept, [s.with_prefix(prefix) for s in KEPT_STATS])
+    earlier = {}
+    for name, keys in RUNNING_COUNTS:
+        backwards = Window.partitionBy(*prefix, *keys).orderBy(F.col(order_col).desc())
+        earlier[name] = F.col(name) - F.row_number().over(backwards)
+    following = Window.partitionBy(*prefix, *SEQUENCE_KEYS).orderBy(order_col)
+    out = _typed(out.withColumns({**earlier, "_next_epoch": F.lead("_epoch").over(following)}), True, False)
+    before = F.lag("nextClick").over(Window.partitionBy(*prefix).orderBy(order_col))
+    return out.withColumn("nextClick_shift", F.coalesce(before, F.lit(0).cast("float")))
+
+
+def updated_group_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group statistics of every labelled click, kept day by day: the clicks of each date are
+    added to the stored statistics of the dates before, whose clicks are not read again.
+    Clicks without a time are added first."""
+    clicks = tables.click_train(spark, tables_dir)
+    rows = _with_time_parts(clicks).withColumn("_date", F.to_date("click_time"))
+    kept = None
+    # One step per date, as a daily job would run them.
+    for date in sorted((r[0] for r in rows.select("_date").distinct().collect()), key=str):
+        added = partial_stats(rows.where(F.col("_date").eqNullSafe(F.lit(date))), GROUP_STATS)
+        kept = stored(added if kept is None else merge_stats(kept, added, GROUP_STATS), "daily-stats")
+    names = [s.name for s in GROUP_STATS]
+    if kept is None:
+        kept = partial_stats(rows, GROUP_STATS)
+    return with_stored_stats(rows, kept, GROUP_STATS).select("row_id", *names)
+
+
 def _features_of(df: DataFrame, **kw) -> DataFrame:
     return add_click_features(df, **kw).select("row_id", *FEATURES)
 
@@ -324,6 +387,7 @@ LEFT JOIN g_iac USING ({p}ip, app, channel)
 CLICK_FEATURES_SQL = _recipe_sql()
 CLICK_FEATURES_UNWRAPPED_SQL = _recipe_sql(wrap=False)
 CLICK_FEATURES_LEAK_FREE_SQL = _recipe_sql(leak_free=True)
+UPDATED_GROUP_STATS_SQL = f"SELECT row_id, {', '.join(s.name for s in GROUP_STATS)} FROM ({CLICK_FEATURES_UNWRAPPED_SQL})"
 
 
 def feature_max(spark: SparkSession, tables_dir: str) -> DataFrame:
