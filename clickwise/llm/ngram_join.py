@@ -5,11 +5,16 @@ asked similarity are linked, and linked documents form components.
 
 How it stays exact without comparing all pairs: two sets of similarity t or more, both
 at most M large, differ in at most D = 2M (1 - t) / (1 + t) n-grams. Sets are put in
-size bands (M is the band's upper end), and the hash space is cut into more than D
-ranges, so two similar sets agree on the whole content of at least one range. Those
-contents are the keys by which candidates meet. Groups of candidates are then compared
-in tiles of one size band: bit counts of hashed bitmaps bound the overlap from above,
-and sorted arrays are intersected where the bound leaves it open.
+size bands (M is the band's upper end), and the hash space is cut into D + 1 + S ranges,
+so two similar sets agree on the whole content of at least S + 1 ranges. Contents are the
+keys by which candidates meet. Each set leaves out its S weakest ranges, those with the
+fewest uncommon n-grams: both sets rank the ranges they agree on alike, so the strongest
+of these is a key of both. Without this, texts that share no more than a licence line or
+a greeting would meet, and through them nearly the whole corpus would be one group.
+
+Groups of candidates are then compared in tiles of one size band: bit counts of hashed
+bitmaps bound the overlap from above, and sorted arrays are intersected where the bound
+leaves it open.
 """
 
 from __future__ import annotations
@@ -27,8 +32,16 @@ from clickwise.llm import linking, words
 # A band's upper end is this many times its lower end.
 BAND_RATIO = 1.37
 LARGEST_SET = 2**40
-# Ranges beyond D + 1, so that up to so many empty ranges need not serve as keys.
+# S is this share of D + 1, and SPARE_RANGES more.
+SPARE_SHARE = 0.4
 SPARE_RANGES = 2
+# n-grams whose counts are taken together by one task, and the least number of different
+# texts among them that makes an n-gram common.
+COUNTED_TOGETHER = 4_000_000
+COMMON_FROM = 3
+# Common n-grams that are told apart from others, at most. Which n-grams count as common
+# decides how many candidates there are, never which documents are linked.
+MOST_COMMON = 1 << 18
 
 
 def band_starts() -> np.ndarray:
@@ -60,32 +73,61 @@ def set_name(values: np.ndarray) -> int:
     return int(words.mix(np.array([total], np.uint64)).view(np.int64)[0])
 
 
-def set_keys(values: np.ndarray, starts: np.ndarray, numerator: int, denominator: int) -> np.ndarray:
-    """Keys of a sorted set: any two similar sets share at least one."""
+def common_ngrams(docs: DataFrame, n: int) -> np.ndarray:
+    """Sorted hashes of n-grams that many different texts hold, counted over all ``docs``."""
+
+    def count(held: dict[int, np.ndarray]) -> pa.RecordBatch:
+        grams, texts = np.unique(np.concatenate([np.zeros(0, np.uint64), *held.values()]), return_counts=True)
+        some = np.flatnonzero(texts >= COMMON_FROM)
+        some = some[np.argsort(-texts[some], kind="stable")[:MOST_COMMON]]
+        return pa.record_batch([pa.array(grams[some].view(np.int64)), pa.array(texts[some])], ["gram", "texts"])
+
+    def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = {}, 0
+        for batch in batches:
+            for values in text_sets(batch.column(0), n):
+                held[set_name(values)] = values
+                size += len(values)
+                if size >= COUNTED_TOGETHER:
+                    yield count(held)
+                    held, size = {}, 0
+        yield count(held)
+
+    counts = docs.select(F.col("text").cast("string")).mapInArrow(portions, "gram bigint, texts bigint")
+    most = counts.groupBy("gram").agg(F.sum("texts").alias("texts")).orderBy(F.desc("texts"), "gram").limit(MOST_COMMON)
+    return np.sort(most.select("gram").toArrow().column(0).to_numpy().view(np.uint64))
+
+
+def set_keys(
+    values: np.ndarray, starts: np.ndarray, numerator: int, denominator: int, common: np.ndarray = np.zeros(0, np.uint64)
+) -> np.ndarray:
+    """Keys of a sorted set: any two similar sets share at least one. ``common`` holds the
+    sorted hashes that make a range weak."""
     if not len(values):
         return np.zeros(0, np.uint64)
     own = int(np.searchsorted(starts, len(values), "right")) - 1
     reaches_next = len(values) * denominator >= numerator * starts[own + 1]
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(words.mix(values), out=sums[1:])
+    uncommon = np.concatenate([[0], np.cumsum(np.searchsorted(common, values) == np.searchsorted(common, values, "right"))])
     keys = []
     for band in (own, own + 1) if reaches_next else (own,):
         most = int(starts[band + 1]) - 1
         apart = 2 * most * (denominator - numerator) // (denominator + numerator)
-        ranges = apart + 1 + (SPARE_RANGES if apart else 0)
+        ranges = apart + 1 + (SPARE_RANGES + int(SPARE_SHARE * (apart + 1)) if apart else 0)
         edges = np.linspace(0, 2.0**64, ranges + 1)[1:-1].astype(np.uint64)
         cuts = np.concatenate([[0], np.searchsorted(values, edges), [len(values)]])
         content = sums[cuts[1:]] - sums[cuts[:-1]]
         place = np.arange(ranges, dtype=np.uint64) + np.uint64(band << 40)
         key = words.mix(content ^ words.mix(place))
-        empty = cuts[1:] == cuts[:-1]
-        keys.append(key if empty.sum() > SPARE_RANGES or not apart else key[~empty])
+        strength = uncommon[cuts[1:]] - uncommon[cuts[:-1]]
+        keys.append(key[np.lexsort((key, cuts[1:] - cuts[:-1], strength))[ranges - apart - 1 :]])
     return np.concatenate(keys)
 
 
 def document_sets(docs: DataFrame, n: int, numerator: int, denominator: int) -> DataFrame:
     """doc_id, n_shingles, set_id and keys of every document."""
-    starts = band_starts()
+    starts, common = band_starts(), common_ngrams(docs, n)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,7 +135,7 @@ def document_sets(docs: DataFrame, n: int, numerator: int, denominator: int) ->
             for values in text_sets(batch.column(1), n):
                 sizes.append(len(values))
                 names.append(set_name(values))
-                keys.append(set_keys(values, starts, numerator, denominator))
+                keys.append(set_keys(values, starts, numerator, denominator, common))
             counts = np.array([len(k) for k in keys], np.int64)
             yield pa.record_batch(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), linking.long_lists(np.concatenate([np.zeros(0, np.uint64), *keys]), counts)],

@@ -96,6 +96,25 @@ def test_similar_sets_share_a_key():
         assert keys[0] & keys[1]
 
 
+def test_similar_sets_share_a_key_whatever_is_common():
+    rng, starts = np.random.default_rng(4), ngram_join.band_starts()
+    for size in rng.integers(1, 900, 300):
+        base = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64) * np.uint64(2))
+        other = np.sort(base[rng.permutation(len(base))[len(base) // 5 :]])
+        common = np.sort(rng.choice(base, rng.integers(0, len(base) + 1), replace=False))
+        keys = [set(ngram_join.set_keys(s, starts, 80, 100, common)) for s in (base, other)]
+        assert keys[0] & keys[1]
+
+
+def test_a_shared_line_does_not_make_candidates(spark, documents):
+    # Made-up texts of their own words, each with one of a few made-up closing lines.
+    rng = random.Random(9)
+    closing = [" ".join(f"c{k}x{i}" for i in range(25)) for k in range(3)]
+    docs = documents([(i, " ".join([f"d{i}x{k}" for k in range(rng.randint(90, 110))] + [rng.choice(closing)])) for i in range(300)])
+    sets = ngram_join.document_sets(docs, 5, 80, 100)
+    assert linking.components(linking.shared_keys(sets, "set_id", "keys")).count() < 30
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(8, 50)]
