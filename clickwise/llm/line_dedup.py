@@ -1,9 +1,12 @@
 """Remove near-duplicate lines from a corpus, keeping one line of each group.
 
 A line is the set of its character shingles. MinHash signatures, cut into bands, bring
-similar lines together with high recall; lines that share a band are compared exactly;
-those similar enough are linked, and distributed union-find turns links into groups. The
-first line of a group (by doc_id, then line number) stays, all others go.
+similar lines together with high recall. Lines that share a band by chance get more with
+every line of the corpus, and would chain most of it into one group, so candidates are brought
+together a second time by longer bands, which unlike lines hardly ever share. What is left
+is compared exactly; lines similar enough are linked, and distributed union-find turns
+links into groups. The first line of a group (by doc_id, then line number) stays, all
+others go.
 """
 
 from __future__ import annotations
@@ -23,10 +26,20 @@ ROWS = 4
 # Least Jaccard similarity of linked lines, in percent. At 80 %, a band agrees with
 # probability 0.8^4, and one of ten bands with 99.5 %.
 SIMILARITY = 80
+# Bands among candidates: 0.8^8 and forty bands give 99.9 % at 80 %, but 3 % at 40 %, where
+# the first bands give 23 %.
+CLOSE_BANDS = 40
+CLOSE_ROWS = 8
 # Bytes of text whose shingles are made together (one text may be longer).
 LINE_SLICE = 1 << 18
 
-_TURNS = (np.random.default_rng(71).integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2)) + np.uint32(1)
+
+
+def _odd_numbers(seed: int, n: int) -> np.ndarray:
+    return (np.random.default_rng(seed).integers(0, 2**31, n, dtype=np.uint32) * np.uint32(2)) + np.uint32(1)
+
+
+_TURNS, _CLOSE_TURNS = _odd_numbers(71, BANDS * ROWS), _odd_numbers(72, CLOSE_BANDS * CLOSE_ROWS)
 
 
 def find_lines(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -56,6 +69,15 @@ def shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     return words.segment_hashes(data, letters[at], letters[until]), begin
 
 
+def band_keys(found: np.ndarray, begin: np.ndarray, turns: np.ndarray, rows: int) -> np.ndarray:
+    """MinHash bands of all lines, one row per line, from :func:`shingles`."""
+    low = (found >> np.uint64(16)).astype(np.uint32)
+    keys = np.zeros((len(turns) // rows, len(begin)), np.uint64)
+    for k, turn in enumerate(turns):
+        keys[k // rows] = words.mix(keys[k // rows] + np.minimum.reduceat(low * turn, begin) + np.uint64(k + 1))
+    return keys.T
+
+
 def line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, text_id, line, node and band keys of every line."""
     for batch in batches:
@@ -66,14 +88,10 @@ def line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not len(starts):
                 continue
             nodes = words.segment_hashes(part, starts, ends)
-            found, begin = shingles(part, starts, ends)
-            low = (found >> np.uint64(16)).astype(np.uint32)
-            keys = np.zeros((BANDS, len(starts)), np.uint64)
-            for k, turn in enumerate(_TURNS):
-                keys[k // ROWS] = words.mix(keys[k // ROWS] + np.minimum.reduceat(low * turn, begin) + np.uint64(k + 1))
+            keys = band_keys(*shingles(part, starts, ends), _TURNS, ROWS)
             at = pa.array(owner + a)
             yield pa.record_batch(
-                [batch.column(0).take(at), batch.column(2).take(at), pa.array(number.astype(np.int32)), pa.array(nodes.view(np.int64)), linking.long_lists(keys.T.ravel(), np.full(len(starts), BANDS))],
+                [batch.column(0).take(at), batch.column(2).take(at), pa.array(number.astype(np.int32)), pa.array(nodes.view(np.int64)), linking.long_lists(keys.ravel(), np.full(len(starts), BANDS))],
                 ["doc_id", "text_id", "line", "node", "keys"],
             )
 
@@ -88,6 +106,25 @@ def _read_sets(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     return sets, words.segment_hashes(data, bounds[:-1], bounds[1:]).view(np.int64)
 
 
+def split_groups(members: DataFrame) -> DataFrame:
+    """``tile`` and ``text`` of candidates (``tile``, ``node``, ``text``) in smaller groups, by
+    the longer bands. Lines that share none within their tile are left out."""
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = words.text_bytes(batch.column(2))
+            tiles = words.mix(batch.column(0).to_numpy().view(np.uint64))
+            for a, b in words.slices(data, bounds, LINE_SLICE):
+                part, inner = data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a]
+                keys = band_keys(*shingles(part, inner[:-1], inner[1:]), _CLOSE_TURNS, CLOSE_ROWS)
+                keys = words.mix(keys ^ tiles[a:b, None])
+                yield pa.record_batch([batch.column(1).slice(a, b - a), linking.long_lists(keys.ravel(), np.full(b - a, CLOSE_BANDS))], ["node", "keys"])
+
+    keys = members.select("tile", "node", "text").mapInArrow(keyed, "node bigint, keys array<bigint>")
+    groups = linking.components(linking.shared_keys(linking.stored(keys, "line-bands"), "node", "keys"))
+    return members.drop("tile").join(groups, "node").select(F.col("component").alias("tile"), "text")
+
+
 def remove_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """All columns of ``docs`` with repeated lines taken out of ``text``, and n_lines (lines
     with a word, before) and n_removed.
@@ -103,10 +140,11 @@ def remove_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     lines = linking.stored(texts.mapInArrow(line_rows, "doc_id bigint, text_id bigint, line int, node bigint, keys array<bigint>"), "lines")
     groups = linking.components(linking.shared_keys(lines, "node", "keys"))
     chosen = lines.join(groups, "node").groupBy("node").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.first("component").alias("tile"))
-    wanted = chosen.groupBy("at.doc_id").agg(F.collect_list(F.struct("at.line", "tile")).alias("wanted"))
+    wanted = chosen.groupBy("at.doc_id").agg(F.collect_list(F.struct("at.line", "tile", "node")).alias("wanted"))
     members = linking.join_known(texts, wanted.checkpoint(), "doc_id").select(F.split("text", "\n").alias("all"), F.explode("wanted").alias("w"))
-    members = members.select("w.tile", F.get("all", F.col("w.line")).alias("text")).where("text is not null").distinct()
-    links = linking.check_tiles(linking.stored(members, "line-tiles"), _read_sets, similarity, 100)
+    members = members.select("w.tile", "w.node", F.get("all", F.col("w.line")).alias("text")).where("text is not null").distinct()
+    tiles = split_groups(linking.stored(members, "line-candidates"))
+    links = linking.check_tiles(linking.stored(tiles, "line-tiles"), _read_sets, similarity, 100)
     linked = linking.components(links).withColumnRenamed("component", "linked")
     named = lines.drop("keys").join(linked, "node", "left").withColumn("linked", F.coalesce("linked", "node"))
     first = named.groupBy("linked").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")

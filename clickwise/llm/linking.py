@@ -273,4 +273,7 @@ def check_tiles(
                 b.append(nodes[pairs[:, 1]])
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
-    return deal_tiles(members).groupBy("bin").applyInArrow(compare, "a bigint, b bigint")
+    # The number of tasks is given: comparing takes far longer than the texts' size suggests,
+    # by which Spark would merge them into a few.
+    tasks = session.shuffle_partitions(members.sparkSession)
+    return deal_tiles(members).repartition(tasks, "bin").groupBy("bin").applyInArrow(compare, "a bigint, b bigint")

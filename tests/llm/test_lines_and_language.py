@@ -9,7 +9,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from clickwise.llm import blocks, language_model, line_dedup
+from clickwise.llm import blocks, language_model, line_dedup, linking
 
 
 def line_shingles(line, n=line_dedup.SHINGLE):
@@ -50,6 +50,20 @@ def test_repeated_lines_match_brute_force(documents):
         assert got[doc].lang == "en"
 
 
+def test_chance_likeness_does_not_chain_lines(documents, monkeypatch):
+    # Made-up lines of few words: many are somewhat alike, few are near-duplicates.
+    rng = random.Random(12)
+    vocabulary = ["".join(rng.choices("abcdefghij", k=9)) for _ in range(20)]
+    lines = [" ".join(rng.choices(vocabulary, k=8)) for _ in range(3000)]
+    lines += [line + "!" for line in lines[:20]]
+    groups = []
+    compare = linking.check_tiles
+    monkeypatch.setattr(linking, "check_tiles", lambda members, *a: groups.extend(r["count"] for r in members.groupBy("tile").count().collect()) or compare(members, *a))
+    got = line_dedup.remove_lines(documents(list(enumerate(lines))))
+    assert {r.doc_id for r in got.where("n_removed > 0").collect()} >= set(range(3000, 3020))
+    assert max(groups) < 300
+
+
 def test_lines_of_odd_tables(documents):
     assert line_dedup.remove_lines(documents([])).count() == 0
     rows = [(1, "same line here"), (1, "same line here"), (None, "same line here"), (2, "same line here")]
