@@ -3,7 +3,9 @@
 Labelled documents form pairs in which the good one is preferred to the bad one. The
 chance that a is preferred to b is the logistic function of score(a) - score(b), and
 the score is linear in measures of the text; so the fit is a logistic regression on
-feature differences. The cut between good and bad is a quantile of the scores.
+feature differences. Every labelled document takes part: pairs are drawn within random
+groups of documents, and each step of the fit sums over all pairs. The cut between good
+and bad is a quantile of the scores of all labelled documents.
 """
 
 from __future__ import annotations
@@ -18,8 +20,11 @@ from pyspark.sql import functions as F
 
 from clickwise.llm import linking, words
 
-# Labelled documents used for the fit at most, chosen by a hash of their id.
-FIT_ROWS = 20_000
+# Documents of a group within which pairs are drawn. Groups are larger, up to GROUP_LIMIT,
+# where one label is so rare that fewer than LEAST_OF_LABEL documents of a group would have it.
+GROUP_ROWS = 20_000
+GROUP_LIMIT = 500_000
+LEAST_OF_LABEL = 50
 PAIRS_PER_ROW = 8
 RIDGE = 1e-3
 # Probability given to a document at the cut.
@@ -74,44 +79,75 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.concatenate(rows)
 
 
-def fit_pairs(features: np.ndarray, good: np.ndarray, seed: int = 1) -> Model:
-    """Bradley-Terry fit by Newton steps on the logistic loss of feature differences."""
-    rng = np.random.default_rng(seed)
+def draw_pairs(rows: pa.Table) -> pa.Table:
+    """Feature differences of a group's pairs, good minus bad. Every document is in at least
+    PAIRS_PER_ROW of them, if the group has both labels."""
+    rows = rows.sort_by([("doc_id", "ascending"), ("order", "ascending")])
+    features = rows.column("x").combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
+    good = rows.column("label").to_numpy() == 1
     better, worse = np.flatnonzero(good), np.flatnonzero(~good)
     if not len(better) or not len(worse):
-        return Model(np.zeros(features.shape[1]), 0.0)
+        return pa.table({"apart": pa.array([], pa.list_(pa.float64()))})
+    rng = np.random.default_rng(1)
     n = PAIRS_PER_ROW * max(len(better), len(worse))
-    apart = features[rng.choice(better, n)] - features[rng.choice(worse, n)]
-    weights = np.zeros(features.shape[1])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(np.clip(apart @ weights, -30, 30)))  # chance of the wrong order
-        slope = apart.T @ p / n - RIDGE * weights
-        curve = (apart * (p * (1 - p))[:, None]).T @ apart / n + RIDGE * np.eye(len(weights))
-        weights = weights + np.linalg.solve(curve, slope)
-    return Model(weights, float(np.quantile(features @ weights, (~good).mean())))
+    drawn = [np.concatenate([rng.permutation(x) for _ in range(-(-n // len(x)))])[:n] for x in (better, worse)]
+    apart = features[drawn[0]] - features[drawn[1]]
+    return pa.table({"apart": pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * len(FEATURES), apart.ravel())})
 
 
-def learn(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Model:
-    """Fit on at most ``fit_rows`` labelled documents (``labels``: doc_id, label 0/1).
+def fit_weights(pairs: DataFrame) -> np.ndarray:
+    """Bradley-Terry fit by Newton steps on the logistic loss of feature differences. Each
+    step takes one small sum from every task."""
+    size = len(FEATURES)
+    weights = np.zeros(size)
+    for _ in range(25):
+        def sums(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
+            n, slope, curve = 0, np.zeros(size), np.zeros((size, size))
+            for batch in batches:
+                apart = batch.column(0).flatten().to_numpy().reshape(-1, size)
+                p = 1 / (1 + np.exp(np.clip(apart @ weights, -30, 30)))  # chance of the wrong order
+                n, slope, curve = n + len(p), slope + apart.T @ p, curve + (apart * (p * (1 - p))[:, None]).T @ apart
+            yield pa.record_batch([pa.array([[n, *slope, *curve.ravel()]], pa.list_(pa.float64()))], ["sums"])
+
+        total = np.sum([row.sums for row in pairs.mapInArrow(sums, "sums array<double>").collect()] or [np.zeros(1 + size + size**2)], axis=0)
+        if not total[0]:
+            break
+        slope = total[1 : size + 1] / total[0] - RIDGE * weights
+        step = np.linalg.solve(total[size + 1 :].reshape(size, size) / total[0] + RIDGE * np.eye(size), slope)
+        weights = weights + step
+        if np.abs(step).max() < 1e-6:
+            break
+    return weights
+
+
+def learn(docs: DataFrame, labels: DataFrame) -> Model:
+    """Fit on all labelled documents (``labels``: doc_id, label 0/1).
 
     Rows without label or id are left out, and so are ids whose labels disagree.
     """
     known = labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(
-        F.min("label").alias("label"), F.max("label").alias("most")
-    ).where("label = most")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).select("doc_id", "label")
-    sample = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
+        F.min("label").cast("int").alias("label"), F.max("label").alias("most")
+    ).where("label = most").select("doc_id", "label")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = text_features(batch.column("text"))
-            yield pa.record_batch([batch.column("doc_id"), batch.column("label"), pa.array(list(rows), pa.list_(pa.float64()))], ["doc_id", "label", "x"])
-
-    rows = sample.select("doc_id", F.col("label").cast("int"), "text").mapInArrow(measure, "doc_id bigint, label int, x array<double>").toPandas()
-    rows = rows.sort_values("doc_id", kind="stable")
-    if not len(rows):
+            lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * len(FEATURES), rows.ravel())
+            yield pa.record_batch([batch.column("doc_id"), lists], ["doc_id", "x"])
+
+    # Measures are joined to the labels, not texts: they are a small part of the texts' size.
+    measured = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(measure, "doc_id bigint, x array<double>")
+    rows = linking.stored(linking.join_known(measured, known, "doc_id"), "labelled-measures")
+    count, good = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if not good or good == count:
         return Model(np.zeros(len(FEATURES)), 0.0)
-    return fit_pairs(np.stack(rows.x), rows.label.to_numpy() == 1)
+    groups = max(1, count // GROUP_LIMIT, min(count // GROUP_ROWS, min(good, count - good) // LEAST_OF_LABEL))
+    dealt = rows.select(F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("part"), "doc_id", "label", F.xxhash64("x").alias("order"), "x")
+    weights = fit_weights(linking.stored(dealt.groupBy("part").applyInArrow(draw_pairs, "apart array<double>"), "preference-pairs"))
+    margin = sum((F.get("x", F.lit(k)) * float(w) for k, w in enumerate(weights)), F.lit(0.0))
+    # The quantile is exact up to a millionth of the rows.
+    cut = rows.agg(F.percentile_approx(margin, F.lit(1 - good / count), F.lit(1_000_000))).first()[0]
+    return Model(weights, float(cut))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
