@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from clickwise.plans import features as FP
 from tests.helpers import assert_frames_match, duck_frame
@@ -48,3 +51,11 @@ def test_rows_are_shuffled_twice(spark, sf001):
     finally:
         spark.conf.set(adaptive, "true")
     assert plan.count("Exchange hashpartitioning") == 3 and plan.count("FileScan") == 2, plan
+
+
+def test_windows_sort_a_bounded_number_of_clicks(spark, monkeypatch):
+    monkeypatch.setattr(FP, "ROWS_PER_SORT", 100)
+    ids = {c: F.col("row_id") % 50 for c in ("ip", "app", "device", "os", "channel")}
+    clicks = spark.range(3000).withColumnRenamed("id", "row_id").withColumns({**ids, "click_time": F.timestamp_seconds("row_id")})
+    plan = FP.add_click_features(clicks)._jdf.queryExecution().toString()
+    assert re.search(r"hashpartitioning\(ip#\d+L?, 30\), REPARTITION_BY_NUM", plan)
