@@ -59,3 +59,15 @@ def test_windows_sort_a_bounded_number_of_clicks(spark, monkeypatch):
     clicks = spark.range(3000).withColumnRenamed("id", "row_id").withColumns({**ids, "click_time": F.timestamp_seconds("row_id")})
     plan = FP.add_click_features(clicks)._jdf.queryExecution().toString()
     assert re.search(r"hashpartitioning\(ip#\d+L?, 30\), REPARTITION_BY_NUM", plan)
+
+
+def test_no_task_sorts_all_clicks_of_a_frequent_ip(spark, monkeypatch):
+    """However few tasks there are, an ip with more clicks than one should sort is split."""
+    monkeypatch.setattr(FP, "ROWS_PER_SORT", 100)
+    split, split_ips = [], FP._split_ips
+    monkeypatch.setattr(FP, "_split_ips", lambda rows, *a: split.extend(r[0] for r in rows.select("ip").distinct().collect()) or split_ips(rows, *a))
+    ids = {c: F.lit(1) for c in ("app", "device", "os", "channel")}
+    ip = F.when(F.col("row_id") < 150, -1).otherwise(F.col("row_id"))
+    clicks = spark.range(3000).withColumnRenamed("id", "row_id").withColumns({**ids, "ip": ip, "click_time": F.timestamp_seconds("row_id")})
+    FP.add_click_features(clicks)
+    assert split == [-1]
