@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from clickwise.functions.time import epoch_seconds, hour_start
-from clickwise.operators.sequence import prior_aggregates, with_order_buckets
-from clickwise.streaming.sinks import batch_writer, read_batches, run_to_completion, write_batch
+from clickwise.operators.sequence import BUCKET, prior_aggregates, with_order_buckets
+from clickwise.streaming.sinks import batch_writer, read_batch, read_batches, run_to_completion, write_batch
 
 # ------------------------------------------------------------ running counts per hour
 
@@ -42,45 +40,37 @@ RUNNING_SCHEMA = T.StructType([
     T.StructField("prior_ip", T.LongType()),
     T.StructField("prior_ip_device_os", T.LongType()),
 ])
-_RUNNING_STATE = T.StructType([
-    T.StructField("n", T.LongType()),
-    T.StructField("device", T.ArrayType(T.IntegerType())),
-    T.StructField("os", T.ArrayType(T.IntegerType())),
-    T.StructField("count", T.ArrayType(T.LongType())),
+COUNTED_SCHEMA = T.StructType([
+    T.StructField("ip", T.LongType()),
+    T.StructField("device", T.IntegerType()),
+    T.StructField("os", T.IntegerType()),
+    T.StructField("clicks", T.LongType()),
 ])
 
 
 def running_counts_job(clicks: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Emit every arriving click once with its counts of earlier clicks from its ip
-    and from its (ip, device, os). State per ip: its click count and the count of
-    each of its (device, os) pairs."""
-    def step(key, batches, state):
-        n, pairs = 0, {}
-        if state.exists:
-            n, devs, oss, cnts = state.get
-            pairs = {(d, o): c for d, o, c in zip(devs, oss, cnts)}
-        pdf = pd.concat(list(batches)).sort_values("row_id")
-        prior_pair = []
-        for d, o in zip(pdf["device"], pdf["os"]):
-            if pd.isna(o):
-                prior_pair.append(None)
-                continue
-            k = (int(d), int(o))
-            prior_pair.append(pairs.get(k, 0))
-            pairs[k] = pairs.get(k, 0) + 1
-        out = pd.DataFrame({
-            "row_id": pdf["row_id"].to_numpy(),
-            "prior_ip": n + pd.RangeIndex(len(pdf)).to_numpy(),
-            "prior_ip_device_os": pd.array(prior_pair, dtype="Int64"),
-        })
-        items = sorted(pairs.items())
-        state.update((n + len(pdf), [k[0] for k, _ in items], [k[1] for k, _ in items],
-                      [c for _, c in items]))
-        yield out
-
-    counted = clicks.select("row_id", "ip", "device", "os").groupBy("ip").applyInPandasWithState(
-        step, RUNNING_SCHEMA, _RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
-    run_to_completion(counted, batch_writer(out_dir), checkpoint)
+    and from its (ip, device, os).
+
+    The number of clicks of each (ip, device, os) so far is published with every batch, so
+    that a repeated batch starts from the same counts. In the next batch these numbers
+    stand before the first click.
+    """
+    counted_dir = f"{out_dir.rstrip('/')}/_counted"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        before = read_batch(batch.sparkSession, counted_dir, COUNTED_SCHEMA, batch_id - 1)
+        arrived = with_order_buckets(batch, "row_id").withColumn("clicks", F.lit(1).cast("long"))
+        rows = arrived.unionByName(before.withColumns({"row_id": F.lit(None).cast("long"), BUCKET: F.lit(-2)}))
+        counts = prior_aggregates(rows, ["ip"], ["row_id"], [("prior_ip", "sum", "clicks")], null_keys=[])
+        counts = prior_aggregates(counts, ["ip", "device", "os"], ["row_id"], [("prior_ip_device_os", "sum", "clicks")], null_keys=[])
+        write_batch(counts.where("row_id is not null").select(
+            "row_id", F.coalesce("prior_ip", F.lit(0)).alias("prior_ip"),
+            F.when(F.col("os").isNotNull(), F.coalesce("prior_ip_device_os", F.lit(0))).alias("prior_ip_device_os"),
+        ), out_dir, batch_id)
+        write_batch(rows.groupBy("ip", "device", "os").agg(F.sum("clicks").alias("clicks")), counted_dir, batch_id)
+
+    run_to_completion(clicks.select("row_id", "ip", "device", "os"), handle, checkpoint)
 
 
 def read_running_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -91,35 +81,37 @@ def read_running_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 GAP_SCHEMA = T.StructType([
     T.StructField("row_id", T.LongType()),
+    T.StructField("ip", T.LongType()),
+    T.StructField("app", T.IntegerType()),
+    T.StructField("device", T.IntegerType()),
+    T.StructField("os", T.IntegerType()),
+    T.StructField("epoch", T.LongType()),
+    T.StructField("waits", T.BooleanType()),
     T.StructField("gap_seconds", T.LongType()),
 ])
-_GAP_STATE = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("t", T.LongType())])
 
 
 def next_click_gap_job(clicks: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Emit a click's gap to the next click of the same (ip, app, device, os) as soon
-    as that click arrives. State per key: the last arrived click."""
-    def step(key, batches, state):
-        pdf = pd.concat(list(batches)).sort_values("row_id")
-        ids, ts = pdf["row_id"].tolist(), pdf["_t"].tolist()
-        if state.exists:
-            last_id, last_t = state.get
-            ids, ts = [last_id, *ids], [last_t, *ts]
-        state.update((ids[-1], ts[-1]))
-        yield pd.DataFrame({
-            "row_id": ids[:-1],
-            "gap_seconds": [b - a for a, b in zip(ts[:-1], ts[1:])],
-        }, dtype="int64")
-
-    keyed = clicks.where(F.col("os").isNotNull()).select(
-        "row_id", "ip", "app", "device", "os", epoch_seconds("click_time").alias("_t"))
-    gaps = keyed.groupBy("ip", "app", "device", "os").applyInPandasWithState(
-        step, GAP_SCHEMA, _GAP_STATE, "append", GroupStateTimeout.NoTimeout)
-    run_to_completion(gaps, batch_writer(out_dir), checkpoint)
+    as that click arrives. The last click of each key, which still ``waits`` for its next
+    one, is published with every batch and goes before the clicks of the next batch."""
+    keys = ["ip", "app", "device", "os"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        waiting = read_batch(batch.sparkSession, out_dir, GAP_SCHEMA, batch_id - 1).where("waits")
+        rows = batch.unionByName(waiting.select(*batch.columns))
+        following = Window.partitionBy(*keys).orderBy("row_id")
+        write_batch(rows.withColumns({
+            "waits": F.lead(F.lit(True)).over(following).isNull(),
+            "gap_seconds": F.lead("epoch").over(following) - F.col("epoch"),
+        }), out_dir, batch_id)
+
+    keyed = clicks.where(F.col("os").isNotNull()).select("row_id", *keys, epoch_seconds("click_time").alias("epoch"))
+    run_to_completion(keyed, handle, checkpoint)
 
 
 def read_next_click_gaps(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, out_dir, GAP_SCHEMA).drop("batch_id")
+    return read_batches(spark, out_dir, GAP_SCHEMA).where("not waits").select("row_id", "gap_seconds")
 
 
 # ------------------------------------------------------ hourly windows, late drops

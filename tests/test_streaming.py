@@ -12,6 +12,7 @@ from clickwise.plans import ingest, scores
 from clickwise.streaming import clicks as SC
 from clickwise.streaming import ingest as SI
 from clickwise.streaming import scores as SS
+from clickwise.streaming.sinks import read_batch
 from tests.helpers import assert_frames_match, duck_frame
 
 
@@ -60,6 +61,25 @@ def test_stream_next_click_gap_equal_batch(spark, odd_dir, scratch_dir):
     assert_frames_match(SC.read_next_click_gaps(spark, out), expected, ["row_id"])
 
 
+def test_only_the_last_click_of_each_key_waits_for_its_next(spark, scratch_dir):
+    keys = {"ip": F.col("row_id") % 7, "app": F.lit(1), "device": F.lit(1), "os": F.lit(1), "click_time": F.timestamp_seconds("row_id").cast("timestamp_ntz")}
+    clicks = spark.range(100).withColumnRenamed("id", "row_id").withColumns(keys)
+    land(clicks, "row_id", f"{scratch_dir}/landing", 3)
+    SC.next_click_gap_job(stream_of(spark, clicks.schema, f"{scratch_dir}/landing"), f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
+    waiting = read_batch(spark, f"{scratch_dir}/out", SC.GAP_SCHEMA, 2).where("waits")
+    assert sorted(r.row_id for r in waiting.collect()) == list(range(93, 100))
+    assert SC.read_next_click_gaps(spark, f"{scratch_dir}/out").count() == 93
+
+
+def test_running_counts_keep_one_number_per_key(spark, scratch_dir):
+    keys = {"ip": F.col("row_id") % 7, "device": F.lit(1), "os": F.lit(1)}
+    clicks = spark.range(100).withColumnRenamed("id", "row_id").withColumns(keys)
+    land(clicks, "row_id", f"{scratch_dir}/landing", 3)
+    SC.running_counts_job(stream_of(spark, clicks.schema, f"{scratch_dir}/landing"), f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
+    counted = read_batch(spark, f"{scratch_dir}/out/_counted", SC.COUNTED_SCHEMA, 2)
+    assert sorted((r.ip, r.clicks) for r in counted.collect()) == [(0, 15), (1, 15), *((ip, 14) for ip in range(2, 7))]
+
+
 def test_stream_hourly_attribution_drops_too_late_rows(spark, odd_dir, scratch_dir):
     train = spark.read.parquet(f"{odd_dir}/click_train.parquet")
     out = _two_phase(spark, train, "row_id", scratch_dir, S.CLICK_TRAIN, SC.hourly_attribution_job)
