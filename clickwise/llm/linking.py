@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from clickwise import session
 
-# Keys handled together by one task: about 60 MB of work arrays.
-KEYS_PER_TASK = 1_000_000
+# Keys handled together by one task: about 30 MB of work arrays.
+KEYS_PER_TASK = 500_000
 # Text bytes of one tile; larger groups are compared as pairs of such tiles.
 TILE_BYTES = 8 << 20
 BITMAP_WORDS = 32
