@@ -7,7 +7,9 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from clickwise import schema as S
+from clickwise.operators.group_stats import GroupStat
 from clickwise.operators.model import BoostParams
+from clickwise.operators.stored_stats import partial_stats
 from clickwise.plans import features as FP
 from clickwise.plans import rounds as R
 from clickwise.plans import training as TR
@@ -19,6 +21,12 @@ def test_added_days_equal_one_run(spark, odd_dir):
     assert_frames_match(FP.updated_group_stats(spark, odd_dir), duck_frame(odd_dir, FP.UPDATED_GROUP_STATS_SQL), ["row_id"])
 
 
+def test_groups_keep_only_what_their_statistics_need(spark):
+    stats = [GroupStat("apps", "count_distinct", ("ip",), "app"), GroupStat("hours", "mean", ("os",), "hour")]
+    kept = partial_stats(spark.createDataFrame([(1, 2, 3, 4)], "ip int, os int, app int, hour int"), stats)
+    assert {(r.ip, r.os, r.app_set and tuple(r.app_set), r.hour_sum) for r in kept.collect()} == {(1, None, (3,), None), (None, 2, None, 4.0)}
+
+
 def test_arriving_clicks_get_features_and_scores(spark, sf001, scratch_dir):
     processed, models, landing = (f"{scratch_dir}/{name}" for name in ("processed", "models", "landing"))
     R.resume_build_rounds_job(spark, sf001, processed, leak_free_train_labels=True)
