@@ -25,7 +25,7 @@ from clickwise.operators.sequence import positions
 # A field and the comma before it, read from left to right: commas inside double quotes
 # belong to the field, and an unclosed quote reaches to the end of the line.
 FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
-TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 MAX_UINT32 = 4294967295
 MAX_UINT16 = 65535
 
@@ -66,9 +66,9 @@ def bind_by_header(prepared: DataFrame) -> DataFrame:
 
 
 def field(name: str) -> Column:
-    """The value bound to column ``name`` by the header; null if the header lacks it."""
-    idx = F.array_position(F.col("header"), F.lit(name))
-    return F.when(idx > 0, F.element_at(F.col("fields"), idx.cast("int")))
+    """The value bound to column ``name`` by the header; null if the header lacks it or the
+    line ends before it."""
+    return F.get("fields", F.array_position("header", F.lit(name)).cast("int") - 1)
 
 
 def _unsigned(v: Column, digits: int, top: int) -> Column:
@@ -89,9 +89,7 @@ def parse_uint16(v: Column) -> Column:
 
 def parse_time(v: Column) -> Column:
     """A real ``YYYY-MM-DD HH:MM:SS`` time as timestamp_ntz, else null."""
-    part = [F.regexp_extract(v, TIME_PATTERN, i).cast("int") for i in range(1, 7)]
-    ok = v.rlike(TIME_PATTERN) & (part[5] < 60)
-    return F.when(ok, F.try_make_timestamp_ntz(*part))
+    return F.when(v.rlike(TIME_PATTERN), v).try_cast("timestamp_ntz")
 
 
 def parse_label(v: Column) -> Column:
@@ -125,10 +123,15 @@ TEST_RULES = {
 
 def typed_lines(bound: DataFrame, rules: dict) -> DataFrame:
     """Typed values and a ``valid`` flag for every bound data line."""
+    # Spark copies the expression of a plain column to each of its uses, and a rule uses its
+    # text many times. What a generator returns is computed once.
+    texts = {name: f"_{name}_text" for name in rules}
+    found = F.struct(*[field(name).alias(text) for name, text in texts.items()])
+    bound = bound.select("*", F.inline(F.array(found)))
     valid = F.size("fields") == F.size("header")
     typed = {}
     for name, (parse, kind) in rules.items():
-        raw = field(name)
+        raw = F.col(texts[name])
         value = parse(raw)
         typed[name] = value
         if kind == "required":
@@ -138,7 +141,7 @@ def typed_lines(bound: DataFrame, rules: dict) -> DataFrame:
         else:
             ok = raw.isNull() | (raw == "") | value.isNotNull()
         valid = valid & F.coalesce(ok, F.lit(False))
-    return bound.withColumns(typed).withColumn("valid", F.coalesce(valid, F.lit(False)))
+    return bound.withColumns(typed).withColumn("valid", F.coalesce(valid, F.lit(False))).drop(*texts.values())
 
 
 def quarantine(typed: DataFrame) -> DataFrame:

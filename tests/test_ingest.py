@@ -161,3 +161,11 @@ def test_stray_marks_in_lines(spark):
     kinds = {(r.file_name[10:], r.column_name): r.inferred_type for r in raw_csv.infer_types(df).collect()}
     assert kinds["only-header.csv", "ip"] == "string"
     assert kinds["cr.csv", "is_attributed"] == "string"
+
+
+def test_each_field_is_looked_up_once(spark):
+    """A field's text is used by many expressions; looking it up for each made parsing slow."""
+    lines = spark.createDataFrame([("raw/train/a.csv", 1, "ip,app")], "file_name string, line_no long, line string")
+    good, _ = raw_csv.parse_click_lines(lines, with_position=False)
+    plan = good._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_position") == len(raw_csv.CLICK_RULES)
