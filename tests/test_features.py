@@ -71,3 +71,10 @@ def test_no_task_sorts_all_clicks_of_a_frequent_ip(spark, monkeypatch):
     clicks = spark.range(3000).withColumnRenamed("id", "row_id").withColumns({**ids, "ip": ip, "click_time": F.timestamp_seconds("row_id")})
     FP.add_click_features(clicks)
     assert split == [-1]
+
+
+def test_sorts_between_windows_carry_no_sets(spark, sf001):
+    """A set of an ip's apps in each of its rows makes them many times as wide."""
+    plan = FP.click_features(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_set" in plan
+    assert not re.search(r"[\[,] ?_we\d+#\d+L?[,\]]", plan)
