@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from clickwise.operators import sequence
 from clickwise.plans import features as FP
 from tests.helpers import assert_frames_match, duck_frame
 
@@ -78,3 +79,20 @@ def test_sorts_between_windows_carry_no_sets(spark, sf001):
     plan = FP.click_features(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "collect_set" in plan
     assert not re.search(r"[\[,] ?_we\d+#\d+L?[,\]]", plan)
+
+
+@pytest.mark.parametrize("job,sql", [(FP.click_features_unwrapped, FP.CLICK_FEATURES_UNWRAPPED_SQL),
+                                     (FP.click_features_leak_free, FP.CLICK_FEATURES_LEAK_FREE_SQL)])
+def test_more_clicks_are_shared_by_more_tasks(spark, sf001, monkeypatch, job, sql):
+    """The session's number of shuffle partitions does not bound the tasks that sort the clicks."""
+    monkeypatch.setattr(FP, "ROWS_PER_SORT", 50)
+    features = job(spark, sf001)
+    assert_frames_match(features, duck_frame(sf001, sql), ["row_id"])
+    assert features.rdd.getNumPartitions() == spark.read.parquet(f"{sf001}/click_train.parquet").count() // 50
+
+
+def test_positions_are_found_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "ROWS_PER_RANGE", 100)
+    ranked = sequence.positions(spark.range(0, 9000, 3, 5), "id")
+    assert ranked.where("position * 3 = id").count() == 3000
+    assert "30), REPARTITION_BY_NUM" in ranked._jdf.queryExecution().toString()
